@@ -82,9 +82,9 @@ def build_timestamp(df: DataFrame, tz: str = presets.MAIN_TIME_ZONE, date_col: s
     move to the end of the gap, autumn repeated-hour times give null.
     """
     time_clean = times.clean_time(F.col(time_col))
-    any_valid_time = F.coalesce(
-        df.where(time_clean.isNotNull()).select(F.lit(True)).limit(1).scalar(), F.lit(False))
-    hhmmss = F.when(any_valid_time, time_clean).otherwise(F.lit("00:00:00"))
+    # one short job that stops at the first valid time; the flag is then a constant of the plan
+    any_valid_time = bool(df.where(time_clean.isNotNull()).select(F.lit(1)).limit(1).collect())
+    hhmmss = time_clean if any_valid_time else F.lit("00:00:00")
     naive = times.local_timestamp(times.parse_day_first_date(F.col(date_col)), hhmmss)
     out = times.with_resolved_time(df.withColumn("_naive_ts", naive), "_naive_ts", tz)
     return out.drop("_naive_ts")
@@ -130,11 +130,37 @@ def slot_of_minute(minute: Column, ranges: Sequence[SlotRange]) -> Column:
     return out
 
 
+def minute_slots(spark, ranges: Sequence[SlotRange]) -> DataFrame:
+    """Minute-of-day dimension (1440 rows): each minute's slot id and label, or null.
+
+    Built on the driver from the ordered ranges, so the first matching range wins. It is a
+    local table, so filters on its slot columns never turn into predicates on the fact side.
+    """
+    bounds = [(sid, label, times.clock_minutes(a), times.clock_minutes(b)) for sid, label, a, b in ranges]
+    rows = []
+    for minute in range(24 * 60):
+        hit = next(((sid, label) for sid, label, a, b in bounds if a <= minute < b), (None, None))
+        rows.append((minute, None if hit[0] is None else int(hit[0]), hit[1]))
+    schema = T.StructType([T.StructField("_minute", T.IntegerType(), False),
+                           T.StructField("slot_id", T.IntegerType(), True),
+                           T.StructField("_label", T.StringType(), True)])
+    return spark.createDataFrame(rows, schema)
+
+
+def _slot_lookup(df: DataFrame, minute: Column, ranges: Sequence[SlotRange], label_out: str) -> DataFrame:
+    # the dimension has exactly 1440 rows, so broadcasting it is always safe
+    # A missing time looks up -1, which is in no range; the key is then never null, so the
+    # optimizer infers no not-null filter that would copy the timestamp parse below the join.
+    dim = F.broadcast(minute_slots(df.sparkSession, ranges).withColumnRenamed("_label", label_out))
+    return df.withColumn("_minute", F.coalesce(minute, F.lit(-1))).join(dim, "_minute", "left").drop("_minute")
+
+
 def assign_slots(df: DataFrame, ranges: Sequence[SlotRange] | None = None, col: str = "ts_local") -> DataFrame:
-    """Day-part slot of each line by minute of day (an ordered CASE chain, no join)."""
-    slot = slot_of_minute(times.minute_of_day(F.col(col)), ranges or presets.MAIN_SLOTS)
-    return df.withColumn("_slot", slot).withColumns({
-        "slot_id": F.col("_slot.slot_id"), "slot_label": F.col("_slot.label")}).drop("_slot")
+    """Day-part slot of each line: start <= minute of day < end, first range wins, else null.
+
+    A broadcast lookup in the minute-of-day dimension, so the timestamp is read once per line.
+    """
+    return _slot_lookup(df, times.minute_of_day(F.col(col)), ranges or presets.MAIN_SLOTS, "slot_label")
 
 
 def legacy_timestamp(date_col: Column, time_col: Column) -> Column:
@@ -152,10 +178,8 @@ def legacy_timestamp(date_col: Column, time_col: Column) -> Column:
 
 
 def assign_hour_slots(df: DataFrame, ranges: Sequence[SlotRange], col: str = "ts") -> DataFrame:
-    """Legacy hour-based slot: the hour's first minute placed in the ordered ranges."""
-    slot = slot_of_minute(F.hour(F.col(col)) * 60, ranges)
-    return df.withColumn("_slot", slot).withColumns({
-        "slot_id": F.col("_slot.slot_id"), "slot": F.col("_slot.label")}).drop("_slot")
+    """Legacy hour-based slot: the hour's first minute looked up in the ordered ranges."""
+    return _slot_lookup(df, F.hour(F.col(col)) * 60, ranges, "slot")
 
 
 def with_line_value(df: DataFrame, net_fallback: bool = False, qty: str = "qty",
