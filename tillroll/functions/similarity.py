@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's helpers to Python workers by value, so executors need no installed package.
@@ -35,7 +36,7 @@ def lcs_length(a: str, b: str) -> int:
     return len(b) - bin(v).count("1")
 
 
-@pandas_udf("int")
+@pandas_udf(T.IntegerType())
 def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([lcs_length(x, y) if isinstance(x, str) and isinstance(y, str) else 0
                       for x, y in zip(a, b)], dtype="int32")
@@ -46,7 +47,7 @@ def sequence_ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b).ratio()
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def sequence_ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([sequence_ratio(x or "", y or "") for x, y in zip(a, b)], dtype="float64")
 

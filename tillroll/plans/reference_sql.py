@@ -6,4 +6,41 @@ Spark queries with these statements on the same folder of tables.
 
 from __future__ import annotations
 
-REFERENCE_SQL: dict[str, str] = {}
+# Rows loaded per landed source file.
+ROWS_PER_SOURCE_FILE = """
+SELECT source_file, count(*) AS rows
+FROM receipt_lines
+WHERE source_file IS NOT NULL
+GROUP BY source_file
+"""
+
+# Rows, distinct receipts, exact repeated lines (over the columns kept for profiling) and
+# repeated (receipt, name, price, quantity) items.
+DUPLICATE_COUNTS = """
+WITH kept AS (
+  SELECT receipt_id, data_zakupu, godzina_zakupu, linia_produktowa, nazwa_produktu, qty,
+         cena_jednostkowa_brutto, cena_jednostkowa_netto, sklep_id, source_file, loaded_at
+  FROM receipt_lines)
+SELECT (SELECT count(*) FROM kept) AS rows,
+       (SELECT count(DISTINCT receipt_id) FROM kept) AS unique_receipt_ids,
+       (SELECT count(*) FROM kept) - (SELECT count(*) FROM (SELECT DISTINCT * FROM kept)) AS exact_duplicate_lines,
+       (SELECT count(*) FROM kept) - (SELECT count(*) FROM (
+          SELECT DISTINCT receipt_id, nazwa_produktu, cena_jednostkowa_brutto, qty FROM kept)) AS dup_within_receipt
+"""
+
+# Barcodes of both tables as plain digit text.
+CLEAN_BARCODES = """
+WITH raw AS (
+  SELECT 'receipt_lines' AS source, ean AS ean_raw FROM receipt_lines
+  UNION ALL
+  SELECT 'invoice_lines', CAST(CAST(ean AS DECIMAL(20, 0)) AS VARCHAR) FROM invoice_lines)
+SELECT source, ean_raw,
+       nullif(regexp_replace(regexp_replace(ean_raw, '\\s+', '', 'g'), '\\.0$', ''), '') AS ean
+FROM raw
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "ingest_manifest": ROWS_PER_SOURCE_FILE,
+    "duplicate_report": DUPLICATE_COUNTS,
+    "normalize_ean": CLEAN_BARCODES,
+}
