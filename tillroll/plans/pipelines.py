@@ -4,6 +4,8 @@ products and is joined back as a checked dimension."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,15 @@ def product_mapping(raw: DataFrame, menu: DataFrame, threshold: int = presets.FC
 
 
 def clean_receipts(raw: DataFrame, menu: DataFrame, schedules: DataFrame | None = None,
-                   threshold: int = presets.FC_MATCH_THRESHOLD, mapping: DataFrame | None = None) -> DataFrame:
-    """Raw landed lines -> the typed, slotted, FC-labelled fact table (one row per raw row)."""
+                   threshold: int = presets.FC_MATCH_THRESHOLD, mapping: DataFrame | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Raw landed lines -> the typed, slotted, FC-labelled fact table (one row per raw row).
+
+    ``keep`` names extra input columns carried through unchanged after the fact columns.
+    """
     m = product_mapping(raw, menu, threshold) if mapping is None else mapping
     lines = joins.attach_mapping(typed_lines(raw, schedules), m, "product_line", null_empty_keys=True)
-    return lines.select(*schemas.CLEAN_LINE_COLUMNS)
+    return lines.select(*schemas.CLEAN_LINE_COLUMNS, *keep)
 
 
 def legacy_lines(invoice: DataFrame, schedules: DataFrame) -> DataFrame:
