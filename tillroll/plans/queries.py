@@ -6,6 +6,8 @@ needs and leaves the physical plan to Catalyst. They are thin compositions of th
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from tillroll import presets
 from tillroll.functions import numbers, text
 from tillroll.operators import (audit, baskets as bk, classify, clean, copurchase, joins, labels, match,
                                 rankings, stats)
-from tillroll.plans import pipelines
+from tillroll.plans import jobs, pipelines
+from tillroll.session import fresh_dir
+from tillroll.sources import files
 from tillroll.sources.tables import read_table
 
 
@@ -590,5 +594,52 @@ def any_anchor_copurchases(spark, data_dir):
     return copurchase.any_anchor_copurchases(_legacy_fc(spark, data_dir), receipt="id_paragonu")
 
 
+# ---- files and whole jobs ----------------------------------------------------------------------
+
+def _run_date() -> str:
+    return datetime.date.today().isoformat()
+
+
+def write_report(spark, data_dir):
+    """Daily totals written as one headed CSV file and read back with their types."""
+    report = daily_totals(spark, data_dir).orderBy("date")
+    path, _ = files.write_report(report, fresh_dir(spark, "report") + "/daily_totals.csv")
+    return files.read_report(spark, path, report.schema)
+
+
+def write_and_read_clean(spark, data_dir):
+    """The clean fact table written by local date (with a latest copy) and read back."""
+    root, run = fresh_dir(spark, "clean-table"), _run_date()
+    files.write_clean_table(_facts(spark, data_dir), root, run)
+    return files.read_clean_table(spark, root, run)
+
+
+def land_tables(spark, data_dir):
+    """The landed menu; the raw lines are landed beside it under the declared schema."""
+    menu, _ = files.land_tables(_t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "menu_items"),
+                                fresh_dir(spark, "landed"))
+    return menu
+
+
+def clean_receipts_job(spark, data_dir):
+    """The whole audit-and-clean job; returns the fact table as written."""
+    return jobs.clean_receipts_job(_t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "menu_items"),
+                                   _t(spark, data_dir, "slot_schedules"), fresh_dir(spark, "clean-job"), _run_date())
+
+
+def core_report_job(spark, data_dir):
+    """The clean job followed by the core report job; returns the report manifest."""
+    root, run = fresh_dir(spark, "core-job"), _run_date()
+    files.write_clean_table(_facts(spark, data_dir), root, run)
+    return jobs.core_report_job(spark, root, run, root)
+
+
+def legacy_report_job(spark, data_dir):
+    """The legacy workbook report job; returns the report manifest."""
+    return jobs.legacy_report_job(_t(spark, data_dir, "invoice_lines"), _t(spark, data_dir, "label_map"),
+                                  _t(spark, data_dir, "menu_items"), _t(spark, data_dir, "slot_schedules"),
+                                  fresh_dir(spark, "legacy-job"), _run_date())
+
+
 __all__ = [n for n, v in list(globals().items()) if callable(v) and not n.startswith("_")
            and getattr(v, "__module__", "") == __name__]

@@ -24,6 +24,12 @@ REPLACEMENT_CHAR = "�"
 # A report is written as one file; anything larger is a table, not a report.
 MAX_REPORT_ROWS = 5_000_000
 
+# Null marker in report files, so an empty string and a null stay different.
+REPORT_NULL = "\\N"
+
+# CSV values keep their own leading and trailing spaces (the writer trims them by default).
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 # ---- Hadoop file system helpers ---------------------------------------------------------------
 
@@ -54,6 +60,16 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
 
 # ---- CSV receipt exports ----------------------------------------------------------------------
 
+# Charsets the CSV source accepts without the Java charset setting.
+BUILTIN_CHARSETS = {"iso-8859-1", "us-ascii", "utf-16", "utf-16be", "utf-16le", "utf-32", "utf-8"}
+
+
+def allow_charsets(spark: SparkSession, encodings: Sequence[str]) -> None:
+    """Let the CSV source use any Java charset (cp1250 and other code pages) when one is needed."""
+    if any(e.lower() not in BUILTIN_CHARSETS for e in encodings):
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+
+
 def _read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     return (spark.read.option("header", True).option("sep", ",").option("encoding", encoding)
             .option("mode", "PERMISSIVE").option("inferSchema", False).csv(path))
@@ -72,6 +88,7 @@ def read_receipt_files(spark: SparkSession, folder: str, suffix: str = ".csv",
     files = list_files(spark, folder, suffix)
     if not files:
         raise FileNotFoundError(f"no {suffix} files below {folder}")
+    allow_charsets(spark, encodings)
 
     def per_file(enc: str) -> list[DataFrame]:
         return [clean.normalize_columns(_read_csv(spark, f, enc)).withColumn("source_path", F.lit(f))
@@ -101,9 +118,10 @@ def _csv_ready(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def write_report(df: DataFrame, path: str, max_rows: int = MAX_REPORT_ROWS) -> str:
-    """Write a bounded report as exactly one headed CSV file at ``path``; returns the path.
+def write_report(df: DataFrame, path: str, max_rows: int = MAX_REPORT_ROWS) -> tuple[str, int]:
+    """Write a bounded report as exactly one headed CSV file at ``path``; returns path and rows.
 
+    Nulls are written as ``\\N`` and empty strings as ``""``, so both read back as they were.
     The row count is checked first. The rows keep their order. The file is written into a fresh
     folder beside the target and moved into place, so a failed write leaves no partial file.
     """
@@ -115,6 +133,7 @@ def write_report(df: DataFrame, path: str, max_rows: int = MAX_REPORT_ROWS) -> s
         raise FileExistsError(path)
     parts = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     (_csv_ready(df).coalesce(1).write.option("header", True).option("escape", '"')
+     .option("nullValue", REPORT_NULL).options(**KEEP_SPACES)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(parts))
     csv_files = list_files(spark, parts, ".csv")
@@ -125,7 +144,7 @@ def write_report(df: DataFrame, path: str, max_rows: int = MAX_REPORT_ROWS) -> s
     else:
         fs.create(target).close()
     fs.delete(jvm.org.apache.hadoop.fs.Path(parts), True)
-    return path
+    return path, n
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -133,6 +152,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     flat = T.StructType([T.StructField(f.name, T.StringType()) if isinstance(
         f.dataType, (T.ArrayType, T.MapType, T.StructType)) else f for f in schema.fields])
     df = (spark.read.option("header", True).option("escape", '"')
+          .option("nullValue", REPORT_NULL).options(**KEEP_SPACES)
           .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
           .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").schema(flat).csv(path))
     return df.select(*[F.from_json(F.col(f.name), f.dataType).alias(f.name)
@@ -156,6 +176,7 @@ def _write_parquet(df: DataFrame, path: str) -> None:
 
 def _write_gzip_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("errorifexists").partitionBy("date").option("header", True).option("compression", "gzip")
+     .option("nullValue", REPORT_NULL).options(**KEEP_SPACES)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
@@ -187,7 +208,8 @@ def _load(spark: SparkSession, fmt: str, path: str) -> DataFrame:
     if fmt == "parquet":
         df = spark.read.parquet(path)
     else:
-        df = (spark.read.option("header", True).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        df = (spark.read.option("header", True).option("nullValue", REPORT_NULL).options(**KEEP_SPACES)
+              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
               .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
               .schema(schemas.CLEAN_LINES).csv(path))
     return restore_clean_types(df)
