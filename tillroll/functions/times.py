@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+import functools
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.text import trim_all
 
@@ -44,8 +49,36 @@ def local_timestamp(date: Column, hhmmss: Column) -> Column:
     return F.to_timestamp_ntz(F.concat(date.cast("string"), F.lit(" "), hhmmss), F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
-def _hour(c: Column, n: int) -> Column:
-    return c + F.expr(f"INTERVAL {n} HOUR")
+@functools.lru_cache(maxsize=16)
+def transition_hours(tz: str, first_year: int = 1900, last_year: int = 2200) -> tuple[tuple[dt.datetime, str], ...]:
+    """Local wall-clock hours of ``tz`` that are skipped ('gap') or repeated ('ambiguous').
+
+    Read from the zone rules one day at a time: only days whose UTC offset changes are scanned
+    hour by hour. About two hours a year, so the result is a few hundred rows.
+    """
+    zone = ZoneInfo(tz)
+    out = []
+    day = dt.datetime(first_year, 1, 1)
+    stop = dt.datetime(last_year + 1, 1, 1)
+    while day < stop:
+        nxt = day + dt.timedelta(days=1)
+        if day.replace(tzinfo=zone).utcoffset() != nxt.replace(tzinfo=zone).utcoffset():
+            for h in range(-1, 25):
+                wall = day + dt.timedelta(hours=h)
+                early, late = wall.replace(tzinfo=zone, fold=0), wall.replace(tzinfo=zone, fold=1)
+                if early.utcoffset() == late.utcoffset():
+                    continue
+                back = early.astimezone(dt.timezone.utc).astimezone(zone).replace(tzinfo=None)
+                out.append((wall, "gap" if back != wall else "ambiguous"))
+        day = nxt
+    return tuple(sorted(set(out)))
+
+
+def transition_dimension(spark: SparkSession, tz: str) -> DataFrame:
+    """The skipped and repeated hours of ``tz`` as a small table (hour start, kind)."""
+    schema = T.StructType([T.StructField("_tz_hour", T.TimestampNTZType(), False),
+                           T.StructField("_tz_kind", T.StringType(), False)])
+    return spark.createDataFrame(list(transition_hours(tz)), schema)
 
 
 def with_resolved_time(df: DataFrame, naive: str, tz: str, local_out: str = "ts_local",
@@ -53,18 +86,21 @@ def with_resolved_time(df: DataFrame, naive: str, tz: str, local_out: str = "ts_
     """Wall-clock time in ``tz`` -> resolved wall-clock time and instant, as new columns.
 
     A time in a spring-forward gap moves to the end of the gap (the next whole hour); a time in
-    an autumn repeated hour is ambiguous and gives null for both. Spark maps an ambiguous wall
-    time to its earlier instant, so a time is ambiguous when one hour later it reads the same.
-    This holds for zones whose transitions shift by one hour.
+    an autumn repeated hour is ambiguous and gives null for both. The skipped and repeated hours
+    come from a broadcast lookup of the zone's transition hours (a few hundred rows), so the
+    naive time is parsed once per line. Filters on the resolved time stay above the lookup and
+    never copy the parse into the scan.
     """
     z, utc_z = F.lit(tz), F.lit("UTC")
-    local = F.col(naive)
-    utc = F.convert_timezone(z, utc_z, local)
-    back = F.convert_timezone(utc_z, z, utc)
-    ambiguous = F.convert_timezone(utc_z, z, _hour(utc, 1)) == local
-    gap_end = F.to_timestamp_ntz(F.concat(F.substring(back.cast("string"), 1, 13), F.lit(":00:00")),
-                                 F.lit("yyyy-MM-dd HH:mm:ss"))
-    out = df.withColumn(local_out, F.when(~ambiguous, F.when(back != local, gap_end).otherwise(local)))
+    hour_key = F.coalesce(F.date_trunc("hour", F.col(naive)).cast(T.TimestampNTZType()),
+                          F.lit(dt.datetime(1, 1, 1)).cast(T.TimestampNTZType()))
+    dim = F.broadcast(transition_dimension(df.sparkSession, tz))
+    joined = df.withColumn("_tz_hour", hour_key).join(dim, "_tz_hour", "left")
+    kind = F.col("_tz_kind")
+    local = (F.when(kind == "gap", F.col("_tz_hour") + F.expr("INTERVAL 1 HOUR"))
+             .when(kind == "ambiguous", F.lit(None).cast(T.TimestampNTZType()))
+             .otherwise(F.col(naive)))
+    out = joined.withColumn(local_out, local).drop("_tz_hour", "_tz_kind")
     utc_text = F.convert_timezone(z, utc_z, F.col(local_out)).cast("string")
     instant = F.to_timestamp(F.concat(utc_text, F.lit("+00:00")), "yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX")
     return out.withColumn(instant_out, instant)

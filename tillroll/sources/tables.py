@@ -8,5 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed Parquet table ``<data_dir>/<name>.parquet``; only the columns a job uses are read."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    """A landed Parquet table ``<data_dir>/<name>.parquet``; only the columns a job uses are read.
+
+    A table stored in fewer splits than the cluster has cores (one small file, a few row groups)
+    is spread round-robin over the default parallelism, so the text parsing that follows uses
+    every core. Large tables already scan in many splits and are read as they are. Filters and
+    column pruning still reach the scan through the repartition.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
