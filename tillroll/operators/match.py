@@ -20,6 +20,15 @@ from tillroll.session import bounded_collect
 MAX_MENU_ROWS = 100_000
 
 
+def spread(keys: DataFrame) -> DataFrame:
+    """Spread distinct keys over every core before they fan out into product x menu pairs.
+
+    Adaptive execution sizes partitions by the keys' bytes and would pack a small key set into
+    one task, although each key then becomes one scored pair per menu row.
+    """
+    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism)
+
+
 def prepare_menu(menu: DataFrame) -> DataFrame:
     """Menu rows with order kept, normalised text, word set, legacy fold and tokens."""
     require_columns(menu, ["menu_item", "menu_category"], "menu")
@@ -66,7 +75,7 @@ def token_set_match(products: DataFrame, menu: DataFrame, col: str = "product_no
     Highest score wins, the lowest menu_ord on ties; the score is truncated to an integer after
     choosing. Item and category are given however low the score; an empty menu gives nulls and 0.
     """
-    norms = products.select(F.col(col).alias("_norm")).where(F.col("_norm").isNotNull()).distinct()
+    norms = spread(products.select(F.col(col).alias("_norm")).where(F.col("_norm").isNotNull()).distinct())
     m = prepare_menu(menu)
     arr = menu_array(m, "menu_ord", "menu_item", "menu_category", "menu_item_norm")
     pairs = (norms.select("_norm", F.explode(arr).alias("m"))
@@ -148,7 +157,7 @@ def hybrid_match(catalog: DataFrame, menu: DataFrame, threshold: float = presets
                 .select(*keys, F.col("_m.menu_ord").alias("menu_ord")))
     menu_attrs = m.select("menu_ord", "menu_item", "menu_category", "menu_fold",
                           F.array_distinct("menu_tokens").alias("_mtoks"))
-    cands = (shared.unionByName(unshared)
+    cands = (spread(shared.unionByName(unshared))
              .join(with_tokens.select(*keys, "product_norm", "_ptoks"), keys)
              .join(F.broadcast(menu_attrs), "menu_ord"))
     scored = cands.withColumn(

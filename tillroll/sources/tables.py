@@ -6,17 +6,31 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Compressed bytes of landed Parquet worth one task of text parsing.
+BYTES_PER_PARSE_TASK = 1 << 20
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed Parquet table ``<data_dir>/<name>.parquet``; only the columns a job uses are read.
 
-    A table stored in fewer splits than the cluster has cores (one small file, a few row groups)
-    is spread round-robin over the default parallelism, so the text parsing that follows uses
-    every core. Large tables already scan in many splits and are read as they are. Filters and
-    column pruning still reach the scan through the repartition.
+    A table stored in fewer splits than its size is worth (one file, a few row groups) is spread
+    round-robin to about one task per MiB, up to the cluster's cores, so the text parsing that
+    follows uses every core. Large tables already scan in many splits and are read as they are.
+    Filters and column pruning still reach the scan through the repartition.
     """
-    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    path = os.path.join(data_dir, f"{name}.parquet")
+    df = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    splits = df.rdd.getNumPartitions()
+    if splits < cores:
+        wanted = min(cores, max(1, _stored_bytes(spark, path) // BYTES_PER_PARSE_TASK))
+        if wanted > splits:
+            df = df.repartition(wanted)
     return df
