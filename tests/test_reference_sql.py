@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 from collections import Counter
@@ -14,6 +15,9 @@ from tillroll.plans import queries as q
 from tillroll.plans.reference_sql import REFERENCE_SQL
 
 QUERIES = {
+    "normalize_columns": q.normalize_columns,
+    "drop_unused_columns": q.drop_unused_columns,
+    "null_fractions": q.null_fractions,
     "ingest_manifest": q.ingest_manifest,
     "duplicate_report": q.duplicate_report,
     "normalize_ean": q.normalize_ean,
@@ -21,6 +25,8 @@ QUERIES = {
 
 
 def _norm(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, Decimal):

@@ -39,7 +39,44 @@ SELECT source, ean_raw,
 FROM raw
 """
 
+# Raw lines under the clean column names, values unchanged.
+CLEAN_COLUMN_NAMES = """
+SELECT receipt_id, numer_paragonu AS receipt_number, data_zakupu AS purchase_date,
+       godzina_zakupu AS purchase_time, linia_produktowa AS product_line, ean,
+       nazwa_produktu AS product_name, qty, cena_jednostkowa_brutto AS unit_price_gross,
+       stawka_vat AS vat_rate, cena_jednostkowa_netto AS unit_price_net, rabat AS discount,
+       kasjer AS cashier, metoda_platnosci AS payment_method, siec_sklepow, sklep_id, source_file, loaded_at
+FROM receipt_lines
+"""
+
+# Raw lines without the columns that profiling leaves out.
+PROFILED_COLUMNS = """
+SELECT receipt_id, data_zakupu, godzina_zakupu, linia_produktowa, nazwa_produktu, qty,
+       cena_jednostkowa_brutto, cena_jednostkowa_netto, sklep_id, source_file, loaded_at
+FROM receipt_lines
+"""
+
+# Share of nulls in each profiled column under its clean name.
+NULL_SHARES = """
+SELECT * FROM (
+  SELECT 'receipt_id' AS "column", avg(CASE WHEN receipt_id IS NULL THEN 1.0 ELSE 0.0 END) AS na_fraction FROM receipt_lines
+  UNION ALL SELECT 'purchase_date', avg(CASE WHEN data_zakupu IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'purchase_time', avg(CASE WHEN godzina_zakupu IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'product_line', avg(CASE WHEN linia_produktowa IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'product_name', avg(CASE WHEN nazwa_produktu IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'qty', avg(CASE WHEN qty IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'unit_price_gross', avg(CASE WHEN cena_jednostkowa_brutto IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'unit_price_net', avg(CASE WHEN cena_jednostkowa_netto IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'sklep_id', avg(CASE WHEN sklep_id IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'source_file', avg(CASE WHEN source_file IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines
+  UNION ALL SELECT 'loaded_at', avg(CASE WHEN loaded_at IS NULL THEN 1.0 ELSE 0.0 END) FROM receipt_lines)
+ORDER BY na_fraction DESC, "column"
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "normalize_columns": CLEAN_COLUMN_NAMES,
+    "drop_unused_columns": PROFILED_COLUMNS,
+    "null_fractions": NULL_SHARES,
     "ingest_manifest": ROWS_PER_SOURCE_FILE,
     "duplicate_report": DUPLICATE_COUNTS,
     "normalize_ean": CLEAN_BARCODES,
