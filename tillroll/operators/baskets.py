@@ -92,6 +92,21 @@ def slot_kpis(lines: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
         F.avg("items").cast("double").alias("avg_items_per_receipt")))
 
 
+def shop_slot_kpis(lines: DataFrame, shop: str = "sklep_id") -> DataFrame:
+    """Per (shop, slot), over (receipt, shop, slot) baskets: receipts, mean basket value, mean items.
+
+    Lines without a shop, receipt or slot are left out. The busy shop is one key among the
+    (shop, slot) groups, and every aggregation combines map-side before the shuffle.
+    """
+    per_basket = (lines.where(F.col(shop).isNotNull() & F.col("basket_id").isNotNull() & F.col("slot_id").isNotNull())
+                  .groupBy(shop, "basket_id", "slot_id")
+                  .agg(_sum0(VALUE, MONEY).alias("basket_value"), _sum0("qty", UNITS).alias("items")))
+    return (per_basket.groupBy(shop, "slot_id").agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.avg("basket_value").cast("double").alias("avg_basket_value"),
+        F.avg("items").cast("double").alias("avg_items_per_receipt")))
+
+
 def fc_basket_share_by_slot(lines: DataFrame) -> DataFrame:
     """Share of each slot's (receipt, slot) baskets that hold an FC line."""
     b = baskets(lines, by_slot=True)

@@ -471,6 +471,11 @@ def minimum_slice(spark, data_dir):
     return bk.slot_kpis(lines).select("slot_id", "receipts", "avg_basket_value", "avg_items_per_receipt")
 
 
+def shop_slot_kpis(spark, data_dir):
+    """Slot KPIs per shop, from raw lines (no mapping needed)."""
+    return bk.shop_slot_kpis(_typed(spark, data_dir)).withColumnRenamed("sklep_id", "shop_id")
+
+
 def fc_basket_share_by_slot(spark, data_dir):
     """Share of each slot's baskets holding FC."""
     return bk.fc_basket_share_by_slot(_facts(spark, data_dir))
