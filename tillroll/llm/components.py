@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.session import materialize
@@ -19,6 +19,11 @@ def _with_smallest(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("salt", F.pmod(F.xxhash64("v"), F.lit(SALTS)).cast("int")).join(smallest, ["u", "salt"])
 
 
+def _pairs(*columns: tuple[str, str]) -> Column:
+    """One row (u, v) for each of the given pairs of columns, as struct column p."""
+    return F.explode(F.array(*[F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in columns])).alias("p")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Every linked node with the smallest node of its component, as (node, root).
 
@@ -30,14 +35,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct())
     seen = None
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        down = _with_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        up = _with_smallest(down)
-        edges = materialize(up.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                            .union(up.select("u", F.col("m").alias("v"))).distinct())
+        both = edges.select(_pairs(("u", "v"), ("v", "u")))
+        down = _with_smallest(both.select("p.*")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        up = _with_smallest(down).select(_pairs(("v", "m"), ("u", "m"))).select("p.*")
+        edges = materialize(up.where("u > v").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == seen:
             break
         seen = state
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).union(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
+    return edges.select(_pairs(("u", "v"), ("v", "v"))).select(F.col("p.u").alias("node"), F.col("p.v").alias("root")).distinct()
