@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.text import keep_batches_short
-from tillroll.session import fresh_dir, materialize
+from tillroll.session import materialize
 
 #: One random number for each byte value. The rolling hash doubles and adds, so 16 bits remember 16 bytes.
 GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, np.uint16)
@@ -62,11 +62,8 @@ def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     Earlier means in a document with a smaller key, or before in the same one. Each chunk's first occurrence stays.
     Neighbouring repeated chunks are joined, and runs under ``min_repeat`` bytes are left alone as common phrases.
     """
-    spark = docs.sparkSession
-    keep_batches_short(spark)
-    path = fresh_dir(spark, "chunks")
-    text_chunks(docs, key, text).write.parquet(path)
-    chunks = spark.read.parquet(path)
+    keep_batches_short(docs.sparkSession)
+    chunks = text_chunks(docs, key, text)      # cut twice: storing all chunks takes more disk than it saves time
     firsts = materialize(chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("first"))
                          .where("n > 1").select("digest", "first"))
     repeats = chunks.join(firsts, "digest").where(F.struct("key", "start") != F.col("first"))
