@@ -19,9 +19,10 @@ def rows(n):
 
 def test_curve_visits_every_cell_in_single_steps(spark):
     for n, bits in ((2, 3), (3, 2), (1, 3)):
-        points = [(list(p),) for p in itertools.product(range(1 << bits), repeat=n)]
-        found = spark.createDataFrame(points, "p array<int>").withColumn("h", sharding.hilbert_index(F.col("p"), n, bits)).collect()
-        order = [r.p for r in sorted(found, key=lambda r: r.h)]
+        names = [f"x{i}" for i in range(n)]
+        points = spark.createDataFrame(list(itertools.product(range(1 << bits), repeat=n)), ", ".join(f"{x} int" for x in names))
+        found = sharding.with_hilbert_index(points, names, bits, "h").collect()
+        order = [r[:n] for r in sorted(found, key=lambda r: r.h)]
         assert sorted(r.h for r in found) == list(range(1 << bits * n))
         assert all(sum(abs(a - b) for a, b in zip(p, q)) == 1 for p, q in zip(order, order[1:]))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.numbering import number_rows
+from tillroll.session import materialize
 
 BITS = 4         #: each dimension is quantised to 16 steps
 CELL_PARTS = 256
@@ -37,13 +38,15 @@ def quantised(df: DataFrame, dimensions: list[str], bits: int = BITS) -> list[Co
     return [_step(s, cuts) for s, cuts in zip(scales, limits)]
 
 
-def hilbert_index(steps: Column, n: int, bits: int) -> Column:
-    """Place on the Hilbert curve of a point, given as an array of ``n`` steps of ``bits`` bits.
+def with_hilbert_index(df: DataFrame, steps: list[str], bits: int, index: str) -> DataFrame:
+    """``df`` with ``index``: the place on the Hilbert curve of the point in columns ``steps``, of ``bits`` bits each.
 
     The axes are turned into the curve's transposed index by undoing its reflections and exchanges from the highest bit
     down, and a Gray code; its bits are then interleaved.
     """
-    moves = F.array(*[F.struct(F.lit(1 << b).alias("bit"), F.lit(i).alias("axis")) for b in range(bits - 1, 0, -1) for i in range(n)])
+    n = len(steps)
+    downward = [1 << b for b in range(bits - 1, 0, -1)]
+    moves = F.array(*[F.struct(F.lit(bit).alias("bit"), F.lit(i).alias("axis")) for bit in downward for i in range(n)])
 
     def undo(x: Column, move: Column) -> Column:
         low, axis = move["bit"] - 1, F.get(x, move["axis"])
@@ -51,14 +54,15 @@ def hilbert_index(steps: Column, n: int, bits: int) -> Column:
         flip = axis.bitwiseAND(move["bit"]) != 0
         return F.transform(x, lambda v, i: F.when(flip, F.when(i == 0, v.bitwiseXOR(low)).otherwise(v))
                            .otherwise(F.when((i == 0) | (i == move["axis"]), v.bitwiseXOR(swap)).otherwise(v)))
-    turned = F.aggregate(moves, steps, undo)
-    gray = F.transform(turned, lambda v, i: F.aggregate(F.slice(turned, 1, i + 1), F.lit(0), lambda a, b: a.bitwiseXOR(b)))
-    last = F.get(gray, F.lit(n - 1))
-    turn = F.aggregate(F.array(*[F.lit(1 << b) for b in range(bits - 1, 0, -1)]), F.lit(0),
-                       lambda t, bit: F.when(last.bitwiseAND(bit) != 0, t.bitwiseXOR(bit - 1)).otherwise(t))
-    order = F.array(*[F.struct(F.lit(1 << b).alias("bit"), F.lit(i).alias("axis")) for b in range(bits - 1, -1, -1) for i in range(n)])
-    return F.aggregate(order, F.lit(0).cast("long"), lambda h, o: h * 2 + F.when(
-        F.get(gray, o["axis"]).bitwiseXOR(turn).bitwiseAND(o["bit"]) != 0, 1).otherwise(0))
+    turned = df.withColumn("_turned", F.aggregate(moves, F.array(*steps), undo))
+    gray = turned.withColumn("_gray", F.transform("_turned", lambda v, i: F.aggregate(
+        F.slice("_turned", 1, i + 1), F.lit(0), lambda a, b: a.bitwiseXOR(b))))
+    turn = gray.withColumn("_turn", F.aggregate(F.array(*map(F.lit, downward)).cast("array<int>"), F.lit(0), lambda t, bit: F.when(
+        F.get("_gray", F.lit(n - 1)).bitwiseAND(bit) != 0, t.bitwiseXOR(bit - 1)).otherwise(t)))
+    order = F.array(*[F.struct(F.lit(bit).alias("bit"), F.lit(i).alias("axis")) for bit in [*downward, 1] for i in range(n)])
+    return turn.withColumn(index, F.aggregate(order, F.lit(0).cast("long"), lambda h, o: h * 2 + F.when(
+        F.get("_gray", o["axis"]).bitwiseXOR(F.col("_turn")).bitwiseAND(o["bit"]) != 0, 1).otherwise(0))
+    ).drop("_turned", "_gray", "_turn")
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], key: list[str], shards: int, *, bits: int = BITS,
@@ -74,11 +78,10 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], key: list[str], shards:
     df = df.drop(shard, slot)
     steps = [f"_step{i}" for i in range(len(dimensions))]
     placed = df.withColumns(dict(zip(steps, quantised(df, dimensions, bits))))
-    cells = placed.groupBy(*steps).agg(F.count("*").alias("_rows")).withColumn(
-        "_cell", hilbert_index(F.array(*steps), len(steps), bits))
+    cells = with_hilbert_index(materialize(placed.groupBy(*steps).agg(F.count("*").alias("_rows"))), steps, bits, "_cell")
     earlier = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.select(*steps, "_cell", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
-                         F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    cells = materialize(cells.select(*steps, "_cell", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
+                                     F.sum("_rows").over(Window.partitionBy()).alias("_all")))
     numbered = number_rows(placed.join(F.broadcast(cells), steps).drop(*steps), "_cell", key, "_row", CELL_PARTS)
     exact = F.expr(f"(_start + _row) * {shards} div _all")
     return numbered.withColumn(shard, exact.cast("int")).withColumn(
