@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text import keep_batches_short
 
-FEATURES = 4096      #: hashed trigram counts of one text
+FEATURES = 2048      #: hashed trigram counts of one text
 TOPICS = 64          #: dimensions of the latent space
-SAMPLE = 4000        #: labelled texts that are kept as neighbours, at most
+SAMPLE = 3000        #: labelled texts that are kept as neighbours, at most
 NEIGHBOURS = 25      #: neighbours that vote
 PRIOR_VOTES = 2.0    #: weight of the share of label 1 among all neighbours; it decides where no neighbour is similar
 BLOCK = 256          #: texts that are compared with all neighbours at once
@@ -31,7 +31,7 @@ def features(text: str | None) -> np.ndarray:
     for half, kind in enumerate((LOWER, SHAPE)):
         c = kind[data]
         codes = (c[:-2] * 65_599 + c[1:-1]) * 65_599 + c[2:] if len(c) > 2 else c
-        counts += np.bincount((codes * np.uint32(2_654_435_761) >> np.uint32(21)) + half * FEATURES // 2, minlength=FEATURES)
+        counts += np.bincount((codes * np.uint32(2_654_435_761) >> np.uint32(22)) + half * FEATURES // 2, minlength=FEATURES)
     words = (text or "").split()
     counts[0] += 4 * sum(a == b for a, b in zip(words, words[1:]))
     return np.sqrt(counts / max(1.0, counts.sum()))
@@ -64,12 +64,12 @@ class Neighbours:
 def latent_space(rows: np.ndarray, labels: np.ndarray) -> Neighbours:
     """Latent semantic axes by truncated singular value decomposition with a fixed random start."""
     mean = rows.mean(axis=0)
-    centred = rows - mean
+    rows = rows - mean
     axes = np.random.default_rng(0).standard_normal((rows.shape[1], min(TOPICS, *rows.shape)), np.float32)
     for _ in range(4):
-        axes, _ = np.linalg.qr(centred.T @ (centred @ axes))
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
     model = Neighbours(mean, axes.astype(np.float32), np.empty(0), labels.astype(np.float32))
-    model.points = model.place(rows)
+    model.points = model.place(rows + mean)
     return model
 
 
