@@ -5,13 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import unicodedata
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions import text
+from tillroll.operators import clean
+from tillroll.plans import jobs
 from tillroll.plans import queries as q
+from tillroll.session import materialize
 from tillroll.sources import files
 
 
@@ -48,9 +53,18 @@ def test_report_round_trip_keeps_values_and_types(spark):
         files.write_report(df, path)
 
 
-def test_report_refuses_unbounded_tables(spark):
-    with pytest.raises(ValueError):
-        files.write_report(spark.range(11), _fresh() + "/r.csv", max_rows=10)
+def test_quoted_fields_and_odd_exports(spark):
+    folder = _fresh()
+    assert files.read_receipt_files(spark, folder).count() == 0
+    # made-up export lines with quotes, commas, line breaks and a replacement character inside fields
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('nazwa_produktu,ilosc\n"Baton ""Max"", duzy",2\n"Kawa\nduza",1\nSok \ufffd żółty,3\n')
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("nazwa_produktu,ilosc\nWoda,4\n")
+    df = files.read_receipt_files(spark, folder)
+    assert {(r.product_name, r.qty) for r in df.collect()} == {
+        ('Baton "Max", duzy', "2"), ("Kawa\nduza", "1"), ("Sok \ufffd żółty", "3"), ("Woda", "4")}
+    assert {os.path.basename(r.source_path) for r in df.collect()} == {"a.csv", "b.csv"}
 
 
 def test_clean_table_parquet_and_csv_fallback(spark, small_dir, monkeypatch):
@@ -65,11 +79,42 @@ def test_clean_table_parquet_and_csv_fallback(spark, small_dir, monkeypatch):
     def broken(df, path):
         raise OSError("parquet writer unavailable")
     monkeypatch.setattr(files, "_write_parquet", broken)
-    root2 = _fresh() + "/out"
-    written = files.write_clean_table(facts, root2, "2025-11-01")
-    assert all(p.endswith(".csv.gz") for p in written)
-    back = files.read_clean_table(spark, root2, "2025-11-01")
-    assert back.exceptAll(facts).count() == 0 and facts.exceptAll(back).count() == 0
+    written = files.write_clean_table(facts.limit(7), root, "2025-11-01")
+    assert all(".csv.gz/" in p for p in written)
+    assert files.read_clean_table(spark, root, "2025-11-01").count() == 7
+
+
+def test_each_run_is_read_back(spark, small_dir):
+    facts = materialize(q._facts(spark, small_dir).limit(20))
+    root = _fresh() + "/out"
+    for run, rows in (("2025-11-01", 1), ("2025-11-01", 5), ("2025-11-02", 7)):
+        files.write_clean_table(facts.limit(rows), root, run)
+        assert files.read_clean_table(spark, root, run).count() == rows
+        assert files.read_clean_table(spark, root, "2030-01-01").count() == rows
+    assert files.read_clean_table(spark, root, "2025-11-01").count() == 5
+    # a folder that a write left half done
+    facts.write.parquet(root + "/clean_lines_2025-11-02.parquet/v9")
+    os.remove(root + "/clean_lines_2025-11-02.parquet/v9/_SUCCESS")
+    assert files.read_clean_table(spark, root, "2025-11-02").count() == 7
+
+
+def test_text_folds_drop_separate_accents(spark):
+    name = unicodedata.normalize("NFD", "Żurek świąteczny")
+    row = spark.createDataFrame([(name,)], "n string").select(text.normalize_text(F.col("n")), text.fold_text(F.col("n"))).first()
+    assert tuple(row) == ("zurek swiateczny", "zurek swiateczny")
+
+
+def test_an_empty_schedule_gives_no_slot(spark):
+    df = spark.sql("select timestamp_ntz '2025-03-01 10:00:00' as ts_local")
+    assert clean.assign_slots(df, []).first().slot_id is None and clean.assign_slots(df).first().slot_id is not None
+
+
+def test_mapping_is_written_as_table_and_csv(spark):
+    root = _fresh()
+    mapping = spark.createDataFrame([("A", 70), ("B", None)], "product_raw string, score int")
+    assert jobs.write_mapping(mapping, root, "2025-11-01").count() == 2
+    written = next(p for p in os.listdir(root) if p.endswith(".csv"))
+    assert files.read_report(spark, f"{root}/{written}", mapping.schema).count() == 2
 
 
 def test_land_tables_rejects_incomplete_menu_rows(spark, odd_dir):

@@ -62,7 +62,7 @@ def normalize_text(c: Column) -> Column:
     x = F.translate(F.lower(c), _FOLD_SRC, _FOLD_DST)
     for ch, base in _FOLD_MULTI.items():
         x = F.replace(x, F.lit(ch), F.lit(base))
-    return F.trim(F.regexp_replace(x, r"[^a-z0-9+\-]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(x, r"\p{M}+", ""), r"[^a-z0-9+\-]+", " "))
 
 
 def repair_mojibake(c: Column, marks: list[str] | None = None) -> Column:
@@ -90,7 +90,7 @@ def name_key(c: Column) -> Column:
 def fold_text(c: Column) -> Column:
     """Legacy fold: repair, lower, strip combining marks, keep a-z 0-9 / + -, squeeze, trim."""
     x = F.translate(F.lower(repair_mojibake(c)), _MARK_SRC, _MARK_DST)
-    x = F.regexp_replace(x, r"(?U)[^a-z0-9\s/+\-]", " ")
+    x = F.regexp_replace(F.regexp_replace(x, r"\p{M}+", ""), r"(?U)[^a-z0-9\s/+\-]", " ")
     x = F.trim(squeeze_spaces(x))
     return F.coalesce(x, F.lit(""))
 

@@ -160,7 +160,7 @@ def assign_slots(df: DataFrame, ranges: Sequence[SlotRange] | None = None, col:
 
     A broadcast lookup in the minute-of-day dimension, so the timestamp is read once per line.
     """
-    return _slot_lookup(df, times.minute_of_day(F.col(col)), ranges or presets.MAIN_SLOTS, "slot_label")
+    return _slot_lookup(df, times.minute_of_day(F.col(col)), presets.MAIN_SLOTS if ranges is None else ranges, "slot_label")
 
 
 def legacy_timestamp(date_col: Column, time_col: Column) -> Column:

@@ -9,6 +9,8 @@ checkpoint rather than recomputed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,15 @@ def _manifest(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFram
     return spark.createDataFrame(rows, MANIFEST)
 
 
+def write_mapping(mapping: DataFrame, out_root: str, run_date: str) -> DataFrame:
+    """Write the product mapping as a table and as one headed CSV file; returns it as read back."""
+    table = f"{out_root}/product_mapping_{run_date}_{uuid.uuid4().hex[:12]}"
+    mapping.write.parquet(f"{table}.parquet")
+    written = mapping.sparkSession.read.parquet(f"{table}.parquet")
+    files.write_report(written, f"{table}.csv")
+    return written
+
+
 def clean_receipts_job(raw: DataFrame, menu: DataFrame, schedules: DataFrame, out_root: str,
                        run_date: str) -> DataFrame:
     """Raw landed lines -> audit reports, the product mapping and the clean fact table.
@@ -47,8 +58,7 @@ def clean_receipts_job(raw: DataFrame, menu: DataFrame, schedules: DataFrame, ou
     raw = files.typed_raw_lines(raw)
     named = clean.normalize_columns(raw)
     typed = clean.cast_numbers(named)
-    mapping = pipelines.product_mapping(raw, menu)
-    mapping.write.mode("errorifexists").parquet(f"{out_root}/product_mapping_{run_date}.parquet")
+    mapping = write_mapping(pipelines.product_mapping(raw, menu), out_root, run_date)
     fact = pipelines.clean_receipts(raw, menu, schedules, mapping=mapping)
     stamped = clean.build_timestamp(named.select("source_file", "purchase_date", "purchase_time"))
     reports = {
@@ -60,6 +70,7 @@ def clean_receipts_job(raw: DataFrame, menu: DataFrame, schedules: DataFrame, ou
         "top_values": audit.top_values(raw, [("linia_produktowa", "product_line"),
                                              ("metoda_platnosci", "payment_method"), ("kasjer", "cashier")]),
         "value_by_product_line": audit.value_by_product_line(clean.with_line_value(typed)),
+        "daily_totals": audit.daily_totals(fact),
         "quantile_outliers": audit.quantile_outliers(typed),
         "ingest_manifest": audit.ingest_manifest(raw),
         "late_rows_report": audit.late_rows_report(stamped),
@@ -67,7 +78,7 @@ def clean_receipts_job(raw: DataFrame, menu: DataFrame, schedules: DataFrame, ou
                                                                         null_empty_keys=True)),
         "unmapped_examples": audit.unmapped_examples(joins.attach_mapping(raw, mapping, "linia_produktowa")),
     }
-    _write_reports(spark, reports, f"{out_root}/audit_{run_date}")
+    _write_reports(spark, reports, f"{out_root}/audit_{run_date}_{uuid.uuid4().hex[:12]}")
     files.write_clean_table(fact, out_root, run_date)
     return files.read_clean_table(spark, out_root, run_date)
 

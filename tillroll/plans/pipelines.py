@@ -54,9 +54,9 @@ def legacy_lines(invoice: DataFrame, schedules: DataFrame) -> DataFrame:
         text.name_key(F.col("nazwa_produktu")).alias("name_key"),
         numbers.ean_text(F.col("ean"), invoice.schema["ean"].dataType).alias("ean"),
         clean.legacy_timestamp(F.col("data_zakupu"), F.col("godzina_zakupu")).alias("ts"),
-        F.col("ilosc").cast(schemas.QTY).alias("qty"),
-        F.col("cena_jednostkowa_brutto").cast(schemas.PRICE).alias("unit_price_gross"),
-        F.col("cena_jednostkowa_netto").cast(schemas.PRICE).alias("unit_price_net"))
+        F.col("ilosc").try_cast(schemas.QTY).alias("qty"),
+        F.col("cena_jednostkowa_brutto").try_cast(schemas.PRICE).alias("unit_price_gross"),
+        F.col("cena_jednostkowa_netto").try_cast(schemas.PRICE).alias("unit_price_net"))
     lines = clean.assign_hour_slots(lines, clean.slot_ranges(schedules, "legacy"))
     return clean.with_line_value(lines, net_fallback=True).withColumn("ean_key", F.col("ean"))
 

@@ -259,8 +259,9 @@ def token_set_match(spark, data_dir):
 
 
 def map_products(spark, data_dir):
-    """The main product mapping."""
-    return pipelines.product_mapping(_t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "menu_items"))
+    """The main product mapping, written as a table and as one headed CSV file, and read back."""
+    mapping = pipelines.product_mapping(_t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "menu_items"))
+    return jobs.write_mapping(mapping, fresh_dir(spark, "mapping"), _run_date())
 
 
 def product_catalog(spark, data_dir):
@@ -616,7 +617,7 @@ def write_and_read_clean(spark, data_dir):
     """The clean fact table written by local date (with a latest copy) and read back."""
     root, run = fresh_dir(spark, "clean-table"), _run_date()
     files.write_clean_table(_facts(spark, data_dir), root, run)
-    return files.read_clean_table(spark, root, run)
+    return files.read_clean_table(spark, root, run).drop("ts_local", "purchase_date", "purchase_time")
 
 
 def land_tables(spark, data_dir):

@@ -11,19 +11,13 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import clean
 
-# Marker a UTF-8 read leaves where the bytes were not UTF-8 (e.g. a cp1250 export).
-REPLACEMENT_CHAR = "�"
-
-# A report is written as one file; anything larger is a table, not a report.
-MAX_REPORT_ROWS = 5_000_000
-
 # Null marker in report files, so an empty string and a null stay different.
 REPORT_NULL = "\\N"
 
@@ -70,43 +64,41 @@ def allow_charsets(spark: SparkSession, encodings: Sequence[str]) -> None:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def _read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    return (spark.read.option("header", True).option("sep", ",").option("encoding", encoding)
-            .option("mode", "PERMISSIVE").option("inferSchema", False).csv(path))
+def _file_kinds(spark: SparkSession, files: list[str], encodings: Sequence[str]) -> dict[tuple[str, str], list[str]]:
+    """Files by (encoding, header line). One scan of the raw lines finds both for every file."""
+    lines = spark.read.text(files).select("value", F.col("_metadata.file_path").alias("path"), F.struct(
+        "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
+    kinds = lines.groupBy("path").agg(F.min_by(F.hex(F.col("value").cast("binary")), "place").alias("header"),
+                                      F.bool_and(F.is_valid_utf8("value")).alias("valid"))
+    out: dict[tuple[str, str], list[str]] = {}
+    for row in kinds.toLocalIterator():
+        utf8 = row.valid or len(encodings) == 1
+        out.setdefault((encodings[0] if utf8 else encodings[1], row.header), []).append(row.path)
+    return dict(sorted(out.items()))
 
 
 def read_receipt_files(spark: SparkSession, folder: str, suffix: str = ".csv",
-                       encodings: Sequence[str] = ("UTF-8", "cp1250")) -> DataFrame:
+                       encodings: Sequence[str] = ("UTF-8", "cp1250"), multi_line: bool = True) -> DataFrame:
     """All headed comma CSV exports below ``folder``, appended, under clean column names.
 
     Columns are bound by each file's own header (trimmed, lower-cased, aliased), so files with
-    columns in another order or with extra or missing columns line up. Each file is first read as
-    UTF-8; files in which that read leaves a replacement character are read again in the next
-    encoding. One scan decides the encoding of every file at once. Every value stays text, and a
-    ``source_path`` column tells which file a row came from.
+    columns in another order or with extra or missing columns line up. Files whose bytes are not
+    valid UTF-8 are read in the second encoding. Files that share a header and an encoding are read
+    in one scan. Quoted fields may hold commas, doubled quotes and line breaks; ``multi_line=False``
+    gives up line breaks so that one large file can be split. Every value stays text, and a
+    ``source_path`` column tells which file a row came from. A folder without files gives no rows.
     """
     files = list_files(spark, folder, suffix)
     if not files:
-        raise FileNotFoundError(f"no {suffix} files below {folder}")
+        names = ", ".join(f"`{f.name}` string" for f in schemas.RAW_RECEIPT_LINES.fields)
+        return clean.normalize_columns(spark.createDataFrame([], names)).withColumn("source_path", F.lit(""))
     allow_charsets(spark, encodings)
-
-    def per_file(enc: str) -> list[DataFrame]:
-        return [clean.normalize_columns(_read_csv(spark, f, enc)).withColumn("source_path", F.lit(f))
-                for f in files]
-
-    def append(parts: list[DataFrame]) -> DataFrame:
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-    first = per_file(encodings[0])
-    if len(encodings) == 1:
-        return append(first)
-    bad = [F.coalesce(F.col(c).contains(REPLACEMENT_CHAR), F.lit(False)) for c in append(first).columns]
-    flagged = {r.source_path for r in append(first).where(reduce(lambda a, b: a | b, bad))
-               .select("source_path").distinct().collect()}
-    if not flagged:
-        return append(first)
-    second = {f: df for f, df in zip(files, per_file(encodings[1]))}
-    return append([second[f] if f in flagged else df for f, df in zip(files, first)])
+    parts = []
+    for (encoding, _), paths in _file_kinds(spark, files, encodings).items():
+        rows = (spark.read.option("header", True).option("sep", ",").option("encoding", encoding).option("escape", '"')
+                .option("multiLine", multi_line).option("mode", "PERMISSIVE").option("inferSchema", False).csv(paths))
+        parts.append(clean.normalize_columns(rows.withColumn("source_path", F.col("_metadata.file_path"))))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 # ---- bounded reports --------------------------------------------------------------------------
@@ -118,21 +110,19 @@ def _csv_ready(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def write_report(df: DataFrame, path: str, max_rows: int = MAX_REPORT_ROWS) -> tuple[str, int]:
-    """Write a bounded report as exactly one headed CSV file at ``path``; returns path and rows.
+def write_report(df: DataFrame, path: str) -> tuple[str, int]:
+    """Write a report as exactly one headed CSV file at ``path``; returns path and rows.
 
     Nulls are written as ``\\N`` and empty strings as ``""``, so both read back as they were.
-    The row count is checked first. The rows keep their order. The file is written into a fresh
+    Rows keep their order and are counted while they are written. The file is written into a fresh
     folder beside the target and moved into place, so a failed write leaves no partial file.
     """
     spark = df.sparkSession
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"report has {n} rows, above the {max_rows} rows a single file may hold")
     if path_exists(spark, path):
         raise FileExistsError(path)
     parts = f"{path}.parts-{uuid.uuid4().hex[:12]}"
-    (_csv_ready(df).coalesce(1).write.option("header", True).option("escape", '"')
+    written = Observation()
+    (_csv_ready(df).observe(written, F.count(F.lit(1)).alias("rows")).coalesce(1).write.option("header", True).option("escape", '"')
      .option("nullValue", REPORT_NULL).options(**KEEP_SPACES)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(parts))
@@ -144,7 +134,7 @@ def write_report(df: DataFrame, path: str, max_rows: int = MAX_REPORT_ROWS) -> t
     else:
         fs.create(target).close()
     fs.delete(jvm.org.apache.hadoop.fs.Path(parts), True)
-    return path, n
+    return path, written.get["rows"]
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -162,12 +152,25 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 # ---- the clean fact table ---------------------------------------------------------------------
 
-def clean_table_candidates(root: str, run_date: str) -> list[tuple[str, str]]:
-    """(format, path) candidates of the clean table, in the order they are tried when reading."""
-    return [("parquet", f"{root}/clean_lines_{run_date}.parquet"),
-            ("parquet", f"{root}/clean_lines_latest.parquet"),
-            ("csv", f"{root}/clean_lines_{run_date}.csv.gz"),
-            ("csv", f"{root}/clean_lines_latest.csv.gz")]
+def clean_table_folders(root: str, name: str) -> list[tuple[str, str]]:
+    """(format, folder) of the clean table called ``name``: a run date or "latest"."""
+    return [("parquet", f"{root}/clean_lines_{name}.parquet"), ("csv", f"{root}/clean_lines_{name}.csv.gz")]
+
+
+def _versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
+    """(number, whether its write was completed) of each version below a table's folder."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return [(int(n[1:]), path_exists(spark, f"{folder}/{n}/_SUCCESS")) for n in names if n[:1] == "v" and n[1:].isdigit()]
+
+
+def _newest(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
+    """(format, path) of the newest completed version of a table; Parquet wins a tie."""
+    done = [(number, fmt == "parquet", fmt, f"{folder}/v{number}") for fmt, folder in clean_table_folders(root, name)
+            for number, complete in _versions(spark, folder) if complete]
+    return max(done)[2:] if done else None
 
 
 def _write_parquet(df: DataFrame, path: str) -> None:
@@ -181,27 +184,31 @@ def _write_gzip_csv(df: DataFrame, path: str) -> None:
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
 
 
-def write_clean_table(df: DataFrame, root: str, run_date: str) -> list[str]:
-    """Write the fact table partitioned by local date as Parquet, plus a latest copy.
-
-    The dated table is written once; the latest copy is then copied from it. If the Parquet
-    write fails, both are written as gzip CSV instead. Existing tables are never overwritten.
-    Returns the paths written.
-    """
+def _write_version(df: DataFrame, root: str, name: str) -> str:
+    """Write the next version of a table: Parquet, or gzip CSV if the Parquet writer fails."""
     spark = df.sparkSession
-    cands = clean_table_candidates(root, run_date)
+    folders = clean_table_folders(root, name)
+    number = 1 + max([0, *(n for _, folder in folders for n, _ in _versions(spark, folder))])
+    (_, parquet), (_, csv) = folders
     try:
-        _write_parquet(df, cands[0][1])
-        dated, latest, fmt = cands[0][1], cands[1][1], "parquet"
+        _write_parquet(df, f"{parquet}/v{number}")
+        return f"{parquet}/v{number}"
     except Exception:
-        _write_gzip_csv(df, cands[2][1])
-        dated, latest, fmt = cands[2][1], cands[3][1], "csv"
-    written = [dated]
-    if not path_exists(spark, latest):
-        copy = _load(spark, fmt, dated)
-        (_write_parquet if fmt == "parquet" else _write_gzip_csv)(copy, latest)
-        written.append(latest)
-    return written
+        # a fault of the data rather than of the writer is raised again here
+        _write_gzip_csv(df, f"{csv}/v{number}")
+        return f"{csv}/v{number}"
+
+
+def write_clean_table(df: DataFrame, root: str, run_date: str) -> list[str]:
+    """Write the fact table partitioned by local date, plus a latest copy; returns both paths.
+
+    Each run adds a new version of the dated and of the latest table, so running a date again
+    replaces what readers see without touching earlier files. The latest copy is read from the
+    dated table rather than computed again.
+    """
+    dated = _write_version(df, root, run_date)
+    fmt = "csv" if ".csv.gz/" in dated else "parquet"
+    return [dated, _write_version(_load(df.sparkSession, fmt, dated), root, "latest")]
 
 
 def _load(spark: SparkSession, fmt: str, path: str) -> DataFrame:
@@ -222,11 +229,11 @@ def restore_clean_types(df: DataFrame) -> DataFrame:
 
 
 def read_clean_table(spark: SparkSession, root: str, run_date: str) -> DataFrame:
-    """The first existing clean table among the candidates, with its types restored."""
-    for fmt, path in clean_table_candidates(root, run_date):
-        if path_exists(spark, path):
-            return _load(spark, fmt, path)
-    raise FileNotFoundError(f"no clean table below {root} for {run_date}")
+    """The newest completed clean table of ``run_date``, or else the latest one, with its types restored."""
+    found = _newest(spark, root, run_date) or _newest(spark, root, "latest")
+    if not found:
+        raise FileNotFoundError(f"no clean table below {root} for {run_date}")
+    return _load(spark, *found)
 
 
 # ---- landed raw tables ------------------------------------------------------------------------
