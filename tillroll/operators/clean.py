@@ -74,16 +74,18 @@ def normalize_times(df: DataFrame, col: str = "purchase_time", out: str = "time_
 
 
 def build_timestamp(df: DataFrame, tz: str = presets.MAIN_TIME_ZONE, date_col: str = "purchase_date",
-                    time_col: str = "purchase_time") -> DataFrame:
+                    time_col: str = "purchase_time", any_valid_time: bool | None = None) -> DataFrame:
     """Add ``ts_local`` (wall clock in ``tz``) and ``ts`` (the instant).
 
     Dates are tried per row in four day-first or ISO forms. If no row of the whole input has a
     valid time, midnight is used for every row; otherwise a bad time gives null. Spring-gap times
-    move to the end of the gap, autumn repeated-hour times give null.
+    move to the end of the gap, autumn repeated-hour times give null. ``any_valid_time`` says whether
+    the input that ``df`` is a part of has a valid time; without it ``df`` is taken as the whole.
     """
     time_clean = times.clean_time(F.col(time_col))
-    # one short job that stops at the first valid time; the flag is then a constant of the plan
-    any_valid_time = bool(df.where(time_clean.isNotNull()).select(F.lit(1)).limit(1).collect())
+    if any_valid_time is None:
+        # one short job that stops at the first valid time; the flag is then a constant of the plan
+        any_valid_time = bool(df.where(time_clean.isNotNull()).select(F.lit(1)).limit(1).collect())
     hhmmss = time_clean if any_valid_time else F.lit("00:00:00")
     naive = times.local_timestamp(times.parse_day_first_date(F.col(date_col)), hhmmss)
     out = times.with_resolved_time(df.withColumn("_naive_ts", naive), "_naive_ts", tz)

@@ -15,13 +15,13 @@ from tillroll.operators import clean, joins, match
 from tillroll.session import materialize
 
 
-def typed_lines(raw: DataFrame, schedules: DataFrame | None = None) -> DataFrame:
+def typed_lines(raw: DataFrame, schedules: DataFrame | None = None, any_valid_time: bool | None = None) -> DataFrame:
     """Raw receipt lines -> clean names, decimals, local timestamp, calendar date, slot, line value."""
     schemas.require_columns(raw, schemas.RAW_REQUIRED, "receipt lines", normalise=True)
     lines = clean.cast_numbers(clean.normalize_columns(raw))
     tz = presets.MAIN_TIME_ZONE if schedules is None else clean.schedule_time_zone(schedules, "main")
     ranges = None if schedules is None else clean.slot_ranges(schedules, "main")
-    lines = clean.build_timestamp(lines, tz)
+    lines = clean.build_timestamp(lines, tz, any_valid_time=any_valid_time)
     lines = clean.assign_slots(lines, ranges).withColumn("date", F.col("ts_local").cast("date"))
     return clean.with_line_value(lines).withColumn("basket_id", F.col("receipt_id"))
 
@@ -34,13 +34,14 @@ def product_mapping(raw: DataFrame, menu: DataFrame, threshold: int = presets.FC
 
 def clean_receipts(raw: DataFrame, menu: DataFrame, schedules: DataFrame | None = None,
                    threshold: int = presets.FC_MATCH_THRESHOLD, mapping: DataFrame | None = None,
-                   keep: Sequence[str] = ()) -> DataFrame:
+                   keep: Sequence[str] = (), any_valid_time: bool | None = None) -> DataFrame:
     """Raw landed lines -> the typed, slotted, FC-labelled fact table (one row per raw row).
 
     ``keep`` names extra input columns carried through unchanged after the fact columns.
+    ``any_valid_time`` is for a part of the input: whether the whole has a valid purchase time.
     """
     m = product_mapping(raw, menu, threshold) if mapping is None else mapping
-    lines = joins.attach_mapping(typed_lines(raw, schedules), m, "product_line", null_empty_keys=True)
+    lines = joins.attach_mapping(typed_lines(raw, schedules, any_valid_time), m, "product_line", null_empty_keys=True)
     return lines.select(*schemas.CLEAN_LINE_COLUMNS, *keep)
 
 
