@@ -55,7 +55,7 @@ def learn_urls(labelled: DataFrame) -> PipelineModel:
 
 def examples(urls: DataFrame, url: str = "url", sample: int = SAMPLE) -> DataFrame:
     """Small labelled table: URLs that a rule decides, drawn by a hash, and the rules themselves so that none is absent."""
-    own = urls.sparkSession.createDataFrame([(f"http://{rule}",) for rule, _ in RULES], "url string")
+    own = urls.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f"http://{rule}") for rule, _ in RULES])).alias("url"))
     known = (urls.select(F.col(url).alias("url")).select(host_of("url").alias("host"), path_of("url").alias("path")).distinct()
              .withColumn("ruled", rule_for("host", "path")).where("ruled is not null").orderBy(F.xxhash64("host", "path")).limit(sample))
     return known.unionByName(own.select(host_of("url").alias("host"), path_of("url").alias("path")).withColumn(
