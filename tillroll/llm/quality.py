@@ -14,8 +14,8 @@ from tillroll.llm.text import keep_batches_short
 FEATURES = 2048      #: hashed trigram counts of one text
 TOPICS = 64          #: dimensions of the latent space
 SAMPLE = 3000        #: labelled texts that are kept as neighbours, at most
-NEIGHBOURS = 25      #: neighbours that vote
-PRIOR_VOTES = 2.0    #: weight of the share of label 1 among all neighbours; it decides where no neighbour is similar
+NEIGHBOURS = 7       #: neighbours that vote
+PRIOR_VOTES = 0.5    #: weight of the share of label 1 among all neighbours; it decides where no neighbour is similar
 BLOCK = 256          #: texts that are compared with all neighbours at once
 
 #: Bytes by shape: letters by case, digits alike, punctuation as it is.
