@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import presets, schemas
-from tillroll.operators import (audit, baskets as bk, clean, copurchase, joins, rankings, stats)
+from tillroll.operators import (audit, baskets as bk, clean, copurchase, joins, rankings, stats, validate)
 from tillroll.plans import pipelines
 from tillroll.session import materialize
 from tillroll.sources import files
@@ -83,6 +83,37 @@ def clean_receipts_job(raw: DataFrame, menu: DataFrame, schedules: DataFrame, ou
     return files.read_clean_table(spark, out_root, run_date)
 
 
+def validate_receipts_job(raw: DataFrame, out_root: str) -> DataFrame:
+    """Split landed receipt lines into a table of accepted lines and one of quarantined lines.
+
+    Accepted lines are written unchanged, the others with the ``reasons`` why; returns the quarantine table.
+    """
+    accepted, quarantined = validate.split_valid(raw)
+    run = uuid.uuid4().hex[:12]
+    accepted.write.parquet(f"{out_root}/accepted_{run}")
+    quarantined.write.parquet(f"{out_root}/quarantine_{run}")
+    return raw.sparkSession.read.parquet(f"{out_root}/quarantine_{run}")
+
+
+def correct_flags_job(raw: DataFrame, menu: DataFrame, label_map: DataFrame, schedules: DataFrame,
+                      out_root: str) -> DataFrame:
+    """Let manual labels override the automatic prepared-food flag of every receipt line.
+
+    Writes the corrected lines by local date, and the list of products whose flag the labels changed.
+    Returns the corrected lines as written.
+    """
+    spark = raw.sparkSession
+    lines = pipelines.clean_receipts(raw, menu, schedules, keep=["ean"])
+    corrected = joins.override_flags(lines, label_map, raw.schema["ean"].dataType)
+    run = uuid.uuid4().hex[:12]
+    corrected.write.partitionBy("date").parquet(f"{out_root}/corrected_lines_{run}")
+    written = spark.read.schema(corrected.schema).parquet(f"{out_root}/corrected_lines_{run}").select(*corrected.columns)
+    changed = written.where(~F.col("is_food_corner").eqNullSafe(F.col("is_food_corner_auto")))
+    (changed.groupBy("product_line", "product_name", "ean_key", "manual_label", "is_food_corner_auto", "is_food_corner")
+     .agg(F.count(F.lit(1)).alias("lines")).write.parquet(f"{out_root}/changed_products_{run}"))
+    return written
+
+
 def core_report_job(spark: SparkSession, fact_root: str, run_date: str, out_root: str) -> DataFrame:
     """Read the written fact table and write the KPI, heatmap, ranking, co-purchase and
     day-profile reports; returns their manifest."""

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll import presets
 from tillroll.functions import numbers, text
-from tillroll.operators import (audit, baskets as bk, classify, clean, copurchase, joins, labels, match,
-                                rankings, stats)
+from tillroll.operators import (audit, basket_rules as rules, baskets as bk, classify, clean, copurchase, forecast, joins,
+                                labels, learn_flags, match, rankings, stats)
 from tillroll.plans import jobs, pipelines
-from tillroll.session import fresh_dir
-from tillroll.sources import files
+from tillroll.session import fresh_dir, materialize
+from tillroll.sources import files, workbooks
 from tillroll.sources.tables import read_table
 
 
@@ -647,5 +647,52 @@ def legacy_report_job(spark, data_dir):
                                   fresh_dir(spark, "legacy-job"), _run_date())
 
 
+def validate_receipts_job(spark, data_dir):
+    """Receipt lines that fail a check, with the reasons; accepted and quarantined lines are written as tables."""
+    return jobs.validate_receipts_job(_t(spark, data_dir, "receipt_lines"), fresh_dir(spark, "validated")).select(
+        "source_file", "receipt_id", "data_zakupu", "godzina_zakupu", "linia_produktowa", "nazwa_produktu", "qty",
+        "cena_jednostkowa_brutto", "reasons")
+
+
+def correct_flags_job(spark, data_dir):
+    """Every receipt line with its prepared-food flag corrected by the manual labels."""
+    return jobs.correct_flags_job(_t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "menu_items"),
+                                  _t(spark, data_dir, "label_map"), _t(spark, data_dir, "slot_schedules"),
+                                  fresh_dir(spark, "corrected"))
+
+
+def read_workbooks(spark, data_dir):
+    """Receipt lines and manual labels of all spreadsheet workbooks; columns of the other kind are null."""
+    books = _t(spark, data_dir, "workbook_files")
+    return (workbooks.read_receipt_workbooks(books).withColumn("kind", F.lit("receipts"))
+            .unionByName(workbooks.read_label_workbooks(books).withColumn("kind", F.lit("labels")), allowMissingColumns=True))
+
+
+# ---- learning and forecasts -----------------------------------------------------------------------
+
+def fc_demand_forecast(spark, data_dir):
+    """Prepared-food units per slot: the last four weeks with a test forecast, and the next four weeks."""
+    slots = sorted({r[0] for r in clean.slot_ranges(_t(spark, data_dir, "slot_schedules"), "main")})
+    return forecast.demand_forecast(materialize(forecast.daily_units(_facts(spark, data_dir))), slots)
+
+
+def learn_product_flags(spark, data_dir):
+    """Every product name judged by a model of the manual labels; each fifth label is held out with its name."""
+    labelled = labels.normalize_labels(_t(spark, data_dir, "label_map")).select(
+        "map_ord", "label", text.name_key(F.col("product")).alias("name_key"))
+    held_out = labelled.where(F.col("map_ord") % 5 == 0).select("name_key")
+    names = (_t(spark, data_dir, "receipt_lines").select(text.name_key(F.col("nazwa_produktu")).alias("name_key"))
+             .unionByName(labelled.select("name_key")).where(F.col("name_key").isNotNull()).distinct())
+    return learn_flags.judge_names(names, labelled.join(held_out, "name_key", "left_anti"))
+
+
+def basket_rules(spark, data_dir):
+    """Association rules between the product lines of receipts."""
+    lines = clean.exclude_non_products(_t(spark, data_dir, "receipt_lines"), "linia_produktowa")
+    item = F.nullif(text.normalize_text(F.col("linia_produktowa")), F.lit(""))
+    baskets = lines.where(F.col("receipt_id").isNotNull()).groupBy("receipt_id").agg(F.collect_set(item).alias("items"))
+    return rules.basket_rules(baskets)
+
+
 __all__ = [n for n, v in list(globals().items()) if callable(v) and not n.startswith("_")
            and getattr(v, "__module__", "") == __name__]
