@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.ml.fpm import FPGrowth
@@ -20,8 +21,7 @@ def basket_rules(baskets: DataFrame, min_share: str | float = "0.005", items: st
     schema = "antecedent array<string>, consequent string, baskets bigint, confidence double, lift double"
     if n == 0:
         return baskets.sparkSession.createDataFrame([], schema)
-    share = Decimal(str(min_share))
-    least = max(1, -int(-share * n // 1))  # smallest whole count that reaches the share
+    least = max(1, math.ceil(Decimal(str(min_share)) * n))  # smallest whole count that reaches the share
     # half a basket below that count, so that rounding of the share can't drop a set
     model = FPGrowth(itemsCol=items, minSupport=(least - 0.5) / n, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("baskets"))

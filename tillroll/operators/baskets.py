@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import presets
 from tillroll.functions import times
-from tillroll.session import bounded_collect
 
 VALUE = "line_value_gross"
 FLAG = "is_food_corner_auto"
@@ -180,26 +179,11 @@ def fc_share_per_receipt(lines: DataFrame, receipt: str = "receipt_id") -> DataF
                       (F.col("fc_value") > 0).alias("only_fc"))
 
 
-def pivot_long(df: DataFrame, row_key: str, col_key: str, value: str, labels: Sequence, fill=0) -> DataFrame:
-    """Zero-fill a (row, column, value) table over the given column labels: pivot, fill, unpivot.
-
-    Only rows present in ``df`` appear; each gets one output row per label.
-    """
-    if not labels:
-        return df.select(row_key, col_key, value).limit(0)
-    wide = df.groupBy(row_key).pivot(col_key, list(labels)).agg(F.first(value))
-    aliases = [f"_v{i}" for i in range(len(labels))]
-    wide = wide.toDF(row_key, *aliases)
-    entries = [F.struct(F.lit(lab).alias(col_key), F.coalesce(F.col(a), F.lit(fill)).alias(value))
-               for lab, a in zip(labels, aliases)]
-    return wide.select(row_key, F.explode(F.array(*entries)).alias("e")).select(row_key, f"e.{col_key}", f"e.{value}")
-
-
-def long_grid(counts: DataFrame, row_key: str, col_key: str, value: str, fill=0) -> DataFrame:
-    """Zero-fill over the column labels seen; labels are bounded metadata collected first."""
-    labels = [r[0] for r in bounded_collect(counts.select(col_key).distinct().orderBy(col_key), 1000,
-                                            f"labels of {col_key}")]
-    return pivot_long(counts, row_key, col_key, value, labels, fill)
+def fill_grid(df: DataFrame, row_key: str, col_key: str, value: str, labels: Column, fill=0) -> DataFrame:
+    """One row per row key seen and label of the ``labels`` array; pairs without a value get ``fill``."""
+    per_row = df.groupBy(row_key).agg(F.map_from_entries(F.collect_list(F.struct(col_key, value))).alias("_values"))
+    return (per_row.select(row_key, "_values", F.explode(labels).alias(col_key))
+            .select(row_key, col_key, F.coalesce(F.try_element_at("_values", F.col(col_key)), F.lit(fill)).alias(value)))
 
 
 def fc_weekday_slot_counts(lines: DataFrame) -> DataFrame:
@@ -207,7 +191,7 @@ def fc_weekday_slot_counts(lines: DataFrame) -> DataFrame:
     fc = lines.where(F.col(FLAG) & F.col("ts_local").isNotNull() & F.col("slot_label").isNotNull())
     counts = (fc.groupBy(times.weekday_name(F.col("ts_local").cast("date")).alias("weekday"), "slot_label")
               .agg(F.count(F.lit(1)).alias("lines")))
-    return long_grid(counts, "weekday", "slot_label", "lines", 0)
+    return fill_grid(counts, "weekday", "slot_label", "lines", counts.agg(F.collect_set("slot_label")).scalar())
 
 
 def fc_share_by_time_bin(basket_table: DataFrame, minutes: int = 30) -> DataFrame:
@@ -242,9 +226,8 @@ def fc_product_slot_share(lines: DataFrame, k: int = presets.TOP_SLOT_PRODUCTS)
              .agg(_sum0(VALUE, MONEY).alias("sales")))
     top = (sales.groupBy("product").agg(F.sum("sales").alias("_total"))
            .orderBy(F.desc("_total"), F.asc("product")).limit(k))
-    labels = [r[0] for r in bounded_collect(fc.select("slot").distinct().orderBy("slot"), 1000, "slot labels")]
     picked = sales.join(F.broadcast(top.select("product")), "product", "left_semi")
-    long = pivot_long(picked, "product", "slot", "sales", labels, F.lit(0).cast(MONEY))
+    long = fill_grid(picked, "product", "slot", "sales", fc.agg(F.collect_set("slot")).scalar())
     total = Window.partitionBy("product")
     return (long.withColumn("_t", F.sum("sales").over(total))
             .select("product", "slot", F.col("sales").cast(MONEY), _share("sales", "_t").alias("share")))

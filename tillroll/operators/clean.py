@@ -115,9 +115,8 @@ def slot_ranges(schedules: DataFrame, schedule: str = "main") -> list[SlotRange]
 
 def schedule_time_zone(schedules: DataFrame, schedule: str = "main",
                        default: str = presets.MAIN_TIME_ZONE) -> str:
-    rows = bounded_collect(schedules.where((F.col("schedule") == schedule) & F.col("time_zone").isNotNull())
-                           .select("time_zone").distinct(), 10, "slot schedule time zones")
-    return rows[0].time_zone if rows else default
+    """Time zone of a schedule, or the default where it names none."""
+    return schedules.where(F.col("schedule") == schedule).agg(F.min("time_zone")).first()[0] or default
 
 
 def slot_of_minute(minute: Column, ranges: Sequence[SlotRange]) -> Column:

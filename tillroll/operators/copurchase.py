@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import presets
-from tillroll.operators.baskets import pivot_long
+from tillroll.operators.baskets import fill_grid
 from tillroll.operators.classify import assign_family
 from tillroll.operators.clean import is_non_product
 from tillroll.operators.joins import basket_products, lines_in_fc_baskets
 from tillroll.operators.rankings import fc_product_ranking, top_fc_families
-from tillroll.session import bounded_collect
 
 
 def family_companion_pairs(lines: DataFrame, k: int = presets.TOP_FAMILIES) -> DataFrame:
@@ -39,12 +38,11 @@ def family_companion_matrix(lines: DataFrame, k: int = presets.TOP_FAMILIES,
     """The m strongest companions crossed with the top families, zero-filled, long form."""
     fams = top_fc_families(lines, k).where(F.col("variant") == "no_packaging").select(
         F.col("rank").alias("family_rank"), "family")
-    labels = [r.family for r in bounded_collect(fams.orderBy("family_rank"), k, "top families")]
     pairs = family_companion_pairs(lines, k)
     top = (pairs.groupBy("companion").agg(F.sum("line_pairs").alias("_t"))
            .orderBy(F.desc("_t"), F.asc("companion")).limit(m))
     picked = pairs.join(F.broadcast(top.select("companion")), "companion", "left_semi")
-    grid = pivot_long(picked, "companion", "family", "line_pairs", labels, 0)
+    grid = fill_grid(picked, "companion", "family", "line_pairs", fams.agg(F.collect_set("family")).scalar())
     return (grid.join(F.broadcast(fams), "family")
             .select("family_rank", "family", "companion", F.col("line_pairs").cast("bigint")))
 

@@ -12,7 +12,6 @@ from tillroll import presets
 from tillroll.functions import numbers, text
 from tillroll.operators.clean import exclude_non_products
 from tillroll.operators.labels import normalize_labels
-from tillroll.session import dimension_join
 
 MAPPING_COLUMNS = ["is_food_corner_auto", "match_category", "best_match_item", "score"]
 
@@ -39,14 +38,14 @@ def attach_mapping(lines: DataFrame, mapping: DataFrame, key_col: str = "product
     key = text.normalize_text(F.col(key_col))
     if null_empty_keys:
         key = F.when(key != "", key)
-    return dimension_join(lines.withColumn("product_norm", key), dim, "product_norm", "left")
+    return lines.withColumn("product_norm", key).join(dim, "product_norm", "left")
 
 
 def attach_catalog_match(legacy_lines: DataFrame, matched: DataFrame) -> DataFrame:
     """Attach the legacy catalogue match by (EAN, product); unmatched lines get false."""
     dim = matched.select("ean", "product", F.col("is_food_corner_auto").alias("_auto"),
                          "match_item", "score")
-    out = dimension_join(legacy_lines, dim, ["ean", "product"], "left")
+    out = legacy_lines.join(dim, ["ean", "product"], "left")
     return out.withColumn("is_fc", F.coalesce(F.col("_auto"), F.lit(False))).drop("_auto")
 
 
@@ -80,7 +79,7 @@ def attach_labels(lines: DataFrame, label_map: DataFrame, strategy: str = "best_
     a = by_both.select(F.col("ean_key").alias(ean_col), F.col("name_key").alias(name_col),
                        F.struct(F.lit(True).alias("hit"), *cols).alias("_a"))
     b = by_ean.select(F.col("ean_key").alias(ean_col), F.struct(F.lit(True).alias("hit"), *cols).alias("_b"))
-    joined = dimension_join(dimension_join(lines, a, [ean_col, name_col], "left"), b, [ean_col], "left")
+    joined = lines.join(a, [ean_col, name_col], "left").join(b, [ean_col], "left")
     if strategy == "best_rate":
         hits = joined.agg(F.count_if(F.col("_a").isNotNull()).alias("a"),
                           F.count_if(F.col("_b").isNotNull()).alias("b"))

@@ -1,7 +1,7 @@
 """Product matching against the menu: distinct keys, similarity joins and the product mapping.
 
 Matching never touches line-level rows: it scores distinct normalised products against the
-size-checked menu and the result is joined back to lines as a dimension.
+menu and the result is joined back to lines as a dimension.
 """
 
 from __future__ import annotations
@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from tillroll import presets
 from tillroll.functions import rules, similarity, text
 from tillroll.schemas import require_columns
-from tillroll.session import bounded_collect
-
-# The menu is a hand-made dimension; refuse to pair products with anything larger.
-MAX_MENU_ROWS = 100_000
 
 
 def spread(keys: DataFrame) -> DataFrame:
@@ -43,12 +39,6 @@ def prepare_menu(menu: DataFrame) -> DataFrame:
     )
 
 
-def menu_array(menu: DataFrame, *cols: str):
-    """The whole (small, size-checked) menu as one array value, computed once and shipped as a constant."""
-    bounded_collect(menu.select("menu_ord"), MAX_MENU_ROWS, "menu")
-    return menu.select(F.collect_list(F.struct(*cols)).alias("m")).scalar()
-
-
 def distinct_products(lines: DataFrame, key_col: str = "product_line") -> DataFrame:
     """Distinct non-null raw keys with their normalised text."""
     if key_col not in lines.columns:
@@ -76,9 +66,8 @@ def token_set_match(products: DataFrame, menu: DataFrame, col: str = "product_no
     choosing. Item and category are given however low the score; an empty menu gives nulls and 0.
     """
     norms = spread(products.select(F.col(col).alias("_norm")).where(F.col("_norm").isNotNull()).distinct())
-    m = prepare_menu(menu)
-    arr = menu_array(m, "menu_ord", "menu_item", "menu_category", "menu_item_norm")
-    pairs = (norms.select("_norm", F.explode(arr).alias("m"))
+    items = prepare_menu(menu).select(F.struct("menu_ord", "menu_item", "menu_category", "menu_item_norm").alias("m"))
+    pairs = (norms.crossJoin(items)
              .withColumn("_x", text.word_set(F.col("_norm")))
              .withColumn("_y", text.word_set(F.col("m.menu_item_norm"))))
     _, left, right = similarity.token_set_parts(F.col("_x"), F.col("_y"))
@@ -149,17 +138,15 @@ def hybrid_match(catalog: DataFrame, menu: DataFrame, threshold: float = presets
     cat = catalog.withColumn("_ptoks", F.array_distinct("prod_tokens"))
     with_tokens = cat.where(F.size("_ptoks") > 0)
     menu_tokens = m.select("menu_ord", F.explode(F.array_distinct("menu_tokens")).alias("_tok")).distinct()
-    bounded_collect(m.select("menu_ord"), MAX_MENU_ROWS, "menu")
     shared = (with_tokens.select(*keys, F.explode("_ptoks").alias("_tok"))
-              .join(F.broadcast(menu_tokens), "_tok").select(*keys, "menu_ord").distinct())
+              .join(menu_tokens, "_tok").select(*keys, "menu_ord").distinct())
     unshared = (with_tokens.select(*keys).join(shared.select(*keys).distinct(), keys, "left_anti")
-                .select(*keys, F.explode(menu_array(m, "menu_ord")).alias("_m"))
-                .select(*keys, F.col("_m.menu_ord").alias("menu_ord")))
+                .crossJoin(m.select("menu_ord")))
     menu_attrs = m.select("menu_ord", "menu_item", "menu_category", "menu_fold",
                           F.array_distinct("menu_tokens").alias("_mtoks"))
     cands = (spread(shared.unionByName(unshared))
              .join(with_tokens.select(*keys, "product_norm", "_ptoks"), keys)
-             .join(F.broadcast(menu_attrs), "menu_ord"))
+             .join(menu_attrs, "menu_ord"))
     scored = cands.withColumn(
         "_score", F.lit(0.6) * similarity.jaccard(F.col("_ptoks"), F.col("_mtoks"))
         + F.lit(0.4) * similarity.sequence_ratio_udf(F.col("product_norm"), F.col("menu_fold")))

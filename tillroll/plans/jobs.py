@@ -3,8 +3,7 @@
 Each job takes its input tables and an output folder, writes its tables and report files there
 and returns a manifest (report, rows, path). Reports are bounded aggregates written as one CSV
 file each; the fact table and the product mapping are written as partitioned Parquet.
-Intermediate results that feed several reports are materialised once with a reliable
-checkpoint rather than recomputed.
+Intermediate results that feed several reports are stored once rather than recomputed.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import types as T
 from tillroll import presets, schemas
 from tillroll.operators import (audit, baskets as bk, clean, copurchase, joins, rankings, stats, validate)
 from tillroll.plans import pipelines
-from tillroll.session import materialize
+from tillroll.session import store
 from tillroll.sources import files
 
 MANIFEST = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType()),
@@ -106,7 +105,7 @@ def correct_flags_job(raw: DataFrame, menu: DataFrame, label_map: DataFrame, sch
     lines = pipelines.clean_receipts(raw, menu, schedules, keep=["ean"])
     corrected = joins.override_flags(lines, label_map, raw.schema["ean"].dataType)
     run = uuid.uuid4().hex[:12]
-    corrected.write.partitionBy("date").parquet(f"{out_root}/corrected_lines_{run}")
+    corrected.hint("rebalance", "date").write.partitionBy("date").parquet(f"{out_root}/corrected_lines_{run}")
     written = spark.read.schema(corrected.schema).parquet(f"{out_root}/corrected_lines_{run}").select(*corrected.columns)
     changed = written.where(~F.col("is_food_corner").eqNullSafe(F.col("is_food_corner_auto")))
     (changed.groupBy("product_line", "product_name", "ean_key", "manual_label", "is_food_corner_auto", "is_food_corner")
@@ -118,7 +117,7 @@ def core_report_job(spark: SparkSession, fact_root: str, run_date: str, out_root
     """Read the written fact table and write the KPI, heatmap, ranking, co-purchase and
     day-profile reports; returns their manifest."""
     lines = files.read_clean_table(spark, fact_root, run_date)
-    per_basket = materialize(bk.baskets(lines))
+    per_basket = store(bk.baskets(lines))
     reports = {
         "kpi_overview": bk.kpi_overview(lines),
         "monthly_kpis": bk.monthly_kpis(lines),
@@ -141,9 +140,9 @@ def legacy_report_job(invoice: DataFrame, label_map: DataFrame, menu: DataFrame,
     """Workbook lines and manual labels -> slot KPIs, catalogue matching, rankings, basket mixes
     and anchor co-purchases as report files; returns their manifest."""
     spark = invoice.sparkSession
-    legacy = materialize(pipelines.legacy_lines(invoice, schedules))
+    legacy = store(pipelines.legacy_lines(invoice, schedules))
     matched = pipelines.catalog_matches(invoice, menu, schedules)
-    fc_lines = materialize(joins.attach_catalog_match(legacy, matched))
+    fc_lines = store(joins.attach_catalog_match(legacy, matched))
     labelled = joins.attach_labels(legacy, label_map)
     ranking = rankings.fc_product_ranking(fc_lines)
     ranks = rankings.slot_product_ranks(legacy)

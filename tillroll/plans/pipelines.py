@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll import presets, schemas
 from tillroll.functions import numbers, text
 from tillroll.operators import clean, joins, match
-from tillroll.session import materialize
+from tillroll.session import store
 
 
 def typed_lines(raw: DataFrame, schedules: DataFrame | None = None, any_valid_time: bool | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def typed_lines(raw: DataFrame, schedules: DataFrame | None = None, any_valid_ti
 def product_mapping(raw: DataFrame, menu: DataFrame, threshold: int = presets.FC_MATCH_THRESHOLD) -> DataFrame:
     """The main product mapping over distinct raw product lines, materialised once."""
     lines = clean.normalize_columns(raw)
-    return materialize(match.map_products(lines, menu, threshold))
+    return store(match.map_products(lines, menu, threshold))
 
 
 def clean_receipts(raw: DataFrame, menu: DataFrame, schedules: DataFrame | None = None,
@@ -66,7 +66,7 @@ def catalog_matches(invoice: DataFrame, menu: DataFrame, schedules: DataFrame,
                     threshold: float = presets.HYBRID_MATCH_THRESHOLD) -> DataFrame:
     """Legacy catalogue matched to the menu, materialised once (it feeds every legacy report)."""
     catalog = match.product_catalog(legacy_lines(invoice, schedules))
-    return materialize(match.hybrid_match(catalog, menu, threshold))
+    return store(match.hybrid_match(catalog, menu, threshold))
 
 
 def legacy_fc_lines(invoice: DataFrame, menu: DataFrame, schedules: DataFrame,

@@ -16,7 +16,7 @@ from tillroll.functions import numbers, text
 from tillroll.operators import (audit, basket_rules as rules, baskets as bk, classify, clean, copurchase, forecast, joins,
                                 labels, learn_flags, match, rankings, stats)
 from tillroll.plans import jobs, pipelines
-from tillroll.session import fresh_dir, materialize
+from tillroll.session import fresh_dir, store
 from tillroll.sources import files, workbooks
 from tillroll.sources.tables import read_table
 
@@ -673,7 +673,7 @@ def read_workbooks(spark, data_dir):
 def fc_demand_forecast(spark, data_dir):
     """Prepared-food units per slot: the last four weeks with a test forecast, and the next four weeks."""
     slots = sorted({r[0] for r in clean.slot_ranges(_t(spark, data_dir, "slot_schedules"), "main")})
-    return forecast.demand_forecast(materialize(forecast.daily_units(_facts(spark, data_dir))), slots)
+    return forecast.demand_forecast(store(forecast.daily_units(_facts(spark, data_dir))), slots)
 
 
 def learn_product_flags(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked joins."""
+"""Session helpers: the shared work folder and intermediate tables kept there."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (rows) that is broadcast to every executor; beyond it a shuffle join is used.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,17 +40,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a materialised dimension.
+def store(df: DataFrame, name: str = "stored") -> DataFrame:
+    """Write an intermediate table to the shared folder and read it back.
 
-    The dimension is broadcast only after its row count is checked; larger dimensions fall back
-    to a shuffle join, where adaptive execution splits hot keys.
+    Later steps read only the columns they use, and its true size lets the optimizer choose their joins.
     """
-    n = dim.count()
-    if n <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:

@@ -174,11 +174,12 @@ def _newest(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None
 
 
 def _write_parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").partitionBy("date").parquet(path)
+    # few files for each date, and several tasks for a date of much data
+    df.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").parquet(path)
 
 
 def _write_gzip_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("errorifexists").partitionBy("date").option("header", True).option("compression", "gzip")
+    (df.hint("rebalance", "date").write.mode("errorifexists").partitionBy("date").option("header", True).option("compression", "gzip")
      .option("nullValue", REPORT_NULL).options(**KEEP_SPACES)
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
