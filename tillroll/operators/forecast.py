@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Days of plain average that a weekday's own average is blended with: few weeks of history say
-# little about one weekday.
-WEEKDAY_PRIOR = 8
+# Days of plain average that a weekday's own average is blended with, so that weekdays differ only
+# where a long history shows it.
+WEEKDAY_PRIOR = 100
 
 
 def daily_units(lines: DataFrame, flag: str = "is_food_corner_auto") -> DataFrame:
