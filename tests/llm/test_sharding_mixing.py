@@ -77,8 +77,23 @@ def test_each_source_stays_within_a_block_of_its_share(spark):
     done = Counter()
     for slot in range(min(max(s for s, r in blocks.items() if r.source == name) for name in sizes)):
         done[blocks[slot].source] += 1
-        # weights are met to one slot in a period
-        assert all(abs(done[s] - w * (slot + 1)) < 1 + (slot + 1) / 400 for s, w in targets.items())
+        assert all(abs(done[s] - w * (slot + 1)) < 1 for s, w in targets.items())
+
+
+def test_skewed_weights_hold_over_many_periods(spark):
+    targets = {"s0": 0.5, **{f"s{i}": 0.5 * i / 190 for i in range(1, 20)}}
+    names = [s for s, w in targets.items() for _ in range(round(11_400 * w))]
+    docs = spark.createDataFrame(list(enumerate(names)), "doc_id long, source string")
+    weights = spark.createDataFrame(list(targets.items()), "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights, ["doc_id"], block_rows=1, period=100).collect()
+    assert sorted(r.doc_id for r in mixed) == list(range(11_400)) and len({r.mix.slot for r in mixed}) == 11_400
+    assert all(r.mix.release <= r.mix.slot < r.mix.deadline for r in mixed)
+    runs, done = {r.mix.slot: r.source for r in mixed}, Counter()
+    first_end = min(max(slot for slot, s in runs.items() if s == name) for name in targets)
+    assert first_end > 10_000
+    for slot in range(first_end):
+        done[runs[slot]] += 1
+        assert all(abs(done[s] - w * (slot + 1)) < 1 for s, w in targets.items())
 
 
 def test_mix_is_stored_in_order_and_keeps_odd_rows(spark, tmp_path):
