@@ -1,7 +1,7 @@
 """Turn raw documents into a training corpus: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is stored before the next stage reads it.
-All stages but the last return the columns of ``documents``.
+The stages before the mix return the columns of ``documents``; the mix adds each document's place, which the last stage uses.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.contamination import find_benchmark, is_contaminated
-from tillroll.llm.mixing import in_mixed_order, mix_sources, tempered_weights
+from tillroll.llm.mixing import mix_sources, number_in_mixed_order, tempered_weights
 from tillroll.llm.quality import learn_quality, quality
 from tillroll.llm.sharding import hilbert_shards
 from tillroll.llm.simhash import drop_near_duplicates
@@ -38,13 +38,13 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def order_by_target_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Store all documents in an order that interleaves the sources by their target weights."""
-    return in_mixed_order(mix_sources(docs, tempered_weights(docs), ["doc_id"], mix="_mix"), "_mix")
+    """Add the place of each document in an order that interleaves the sources by their target weights."""
+    return mix_sources(docs, tempered_weights(docs), ["doc_id"])
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the shard of each document and its slot there."""
-    return hilbert_shards(docs, ["source", "lang", "n_chars"], ["doc_id"], SHARDS)
+    """Add the shard of each document and its slot there. Shards hold all sources, and slots follow the order of the mix."""
+    return number_in_mixed_order(hilbert_shards(docs, ["lang", "n_chars"], ["doc_id"], SHARDS), "shard", "slot")
 
 
 STAGES = [

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import mixing, sharding
 from tillroll.llm.numbering import number_rows
 
@@ -102,3 +103,23 @@ def test_mix_is_stored_in_order_and_keeps_odd_rows(spark, tmp_path):
     assert sorted(mixing.in_mixed_order(mixed).collect()) == sorted(docs.collect())
     none = docs.limit(0)
     assert mixing.mix_sources(none, mixing.tempered_weights(none), ["doc_id"]).count() == 0
+
+
+def test_every_shard_of_the_corpus_reads_in_the_target_mix(spark):
+    sizes = {"a": 6400, "b": 1600}      # square roots 80 and 40: two thirds and one third
+    names = [s for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, s, f"l{i % 3}", i * 37 % 1009) for i, s in enumerate(names)],
+                                 "doc_id long, source string, lang string, n_chars long")
+    mixed = corpus_pipeline.order_by_target_mix(spark, docs, "")
+    found = corpus_pipeline.assign_shards(spark, mixed, "")
+    assert set(found.columns) == {*docs.columns, "shard", "slot"}
+    shards, place = defaultdict(list), {r.doc_id: (r.mix.slot, r.mix.row) for r in mixed.collect()}
+    for r in sorted(found.collect(), key=lambda r: r.slot):
+        shards[r.shard].append(r)
+    assert sum(map(len, shards.values())) == 8000 and len(shards) == corpus_pipeline.SHARDS
+    for rows_of_shard in shards.values():
+        assert [r.slot for r in rows_of_shard] == list(range(len(rows_of_shard)))
+        places = [place[r.doc_id] for r in rows_of_shard]
+        assert places == sorted(places)
+        start = Counter(r.source for r in rows_of_shard[:150])
+        assert 0.5 < start["a"] / 150 < 0.83

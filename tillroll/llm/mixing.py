@@ -14,6 +14,7 @@ from tillroll.llm.numbering import number_rows
 from tillroll.session import store
 
 PERIOD = 4096        #: slots that one task fills
+PART_SLOTS = 256     #: slots whose rows are numbered together
 BLOCK_ROWS = 16      #: rows of one source that follow each other
 TIE = 1e-5           #: times this close to a whole slot are that slot, whatever the rounding of the division
 
@@ -147,3 +148,10 @@ def in_mixed_order(mixed: DataFrame, mix: str = "mix") -> DataFrame:
     """Rows dealt to files in the order of the mix, without the column ``mix``."""
     order = [F.col(f"{mix}.slot"), F.col(f"{mix}.row")]
     return mixed.repartitionByRange(*order).sortWithinPartitions(*order).drop(mix)
+
+
+def number_in_mixed_order(mixed: DataFrame, group: str, number: str, mix: str = "mix") -> DataFrame:
+    """``mixed`` with ``number``: 0, 1, 2 ... within each value of ``group`` in the order of the mix, without the column ``mix``."""
+    placed = mixed.drop(number).withColumns({"_slot": F.col(f"{mix}.slot"), "_place": F.col(f"{mix}.row")})
+    numbered = number_rows(placed, group, ["_slot", "_place"], number, part=F.expr(f"_slot div {PART_SLOTS}"))
+    return numbered.drop("_slot", "_place", mix)
