@@ -100,6 +100,18 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 4, max_bits: int = 4, key
 
 def drop_near_duplicates(docs: DataFrame, *, shingle: int = 4, max_bits: int = 4, key: str = "doc_id",
                          text: str = "text") -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates: the one with the smallest key."""
-    copies = near_duplicates(docs, shingle=shingle, max_bits=max_bits, key=key, text=text).where(F.col(key) != F.col("component"))
-    return docs.join(copies.select(key), key, "left_anti").select(docs.columns)
+    """``docs`` with one document left of each group of near duplicates: the one with the smallest key.
+
+    Rows that share a key are told apart by their fingerprints. If the document that stays is repeated, one of its rows stays.
+    """
+    rows = near_duplicates(docs, shingle=shingle, max_bits=max_bits, key=key, text=text)
+    first = F.min(F.when(F.col(key) == F.col("component"), F.col("print")))
+    keys = rows.groupBy(key).agg(F.count("*").alias("_n"), first.alias("_print"))
+    keys = materialize(keys.where((F.col("_n") > 1) | F.col("_print").isNull()))
+    single = docs.join(keys.select(key), key, "left_anti").select(docs.columns)
+    again = keys.where(F.col("_print").isNotNull()).select(key, "_print")
+    if again.isEmpty():
+        return single
+    repeated = docs.join(again, key).withColumn("_found", fingerprint(text, shingle)).where("_found = _print")
+    one = repeated.groupBy(key).agg(F.min_by(F.struct(*docs.columns), F.coalesce(text, F.lit(""))).alias("_row"))
+    return single.unionByName(one.select("_row.*"))
