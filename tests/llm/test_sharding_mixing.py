@@ -40,6 +40,14 @@ def test_shards_are_even_gapless_and_close(spark):
     assert sum(len({r.source for r in s}) for s in slots.values()) < 24 * 6 / 2     # a filter on source skips most shards
 
 
+def test_texts_that_differ_at_the_end_have_their_own_steps(spark):
+    names = ["crawl-2024-10", "crawl-2024-11", "crawl-2024-12", "wiki", None]
+    df = spark.createDataFrame([(i, names[i % 5], i) for i in range(500)], SCHEMA.replace(", shard string", ""))
+    steps = df.select("source", sharding.quantised(df, ["source"])[0].alias("step")).distinct().collect()
+    found = {r.source: r.step for r in steps}
+    assert len(steps) == 5 and [found[s] for s in names[:4]] == [0, 1, 2, 3] and found[None] == 0
+
+
 def test_few_equal_and_no_rows(spark):
     few = sharding.hilbert_shards(spark.createDataFrame(rows(5), SCHEMA), ["source", "n_chars"], ["doc_id"], 24).collect()
     assert len({r.shard for r in few}) == 5 and {r.slot for r in few} == {0}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,27 +15,38 @@ BITS = 4         #: each dimension is quantised to 16 steps
 CELL_PARTS = 256
 
 
-def _scale(df: DataFrame, dimensions: list[str]) -> list[Column]:
-    """Numbers in the order of the values: numeric columns as they are, texts by seven characters after a common start."""
-    texts = [d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)]
-    ends = df.agg(F.count("*"), *[f(d) for d in texts for f in (F.min, F.max)]).first()[1:]
-    shared = {d: len(os.path.commonprefix([ends[2 * i] or "", ends[2 * i + 1] or ""])) for i, d in enumerate(texts)}
-    return [F.conv(F.rpad(F.hex(F.substring(F.encode(F.substring(d, shared[d] + 1, 7), "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
-            if d in shared else F.col(d).cast("double") for d in dimensions]
+def _text_limits(df: DataFrame, text: str, shares: list[float]) -> list[str]:
+    """Whole values of a text column up to which the given shares of its rows lie.
 
-
-def _step(value: Column, limits: list[float] | None) -> Column:
+    Distinct values are sorted over all tasks; only one count for each task and the limits come to the driver.
+    """
+    values = df.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("value")).agg(F.count("*").alias("n"))
+    ranged = materialize(values.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    parts = sorted(ranged.groupBy("part").agg(F.sum("n").alias("n")).collect(), key=lambda r: r.part)
+    if not parts:
+        return []
+    ends = list(itertools.accumulate(r.n for r in parts))
+    earlier = F.create_map(*[F.lit(x) for r, end in zip(parts, ends) for x in (r.part, end - r.n)])[F.col("part")]
+    upto = ranged.select("value", (earlier + F.sum("n").over(Window.partitionBy("part").orderBy("value"))).alias("upto"))
+    return list(upto.agg(*[F.min(F.when(F.col("upto") >= share * ends[-1], F.col("value"))) for share in shares]).first())
+
+
+def _step(value: Column, limits: list | None, kind: str) -> Column:
     """How many of the limits lie below the value."""
-    below = F.filter(F.array(*map(F.lit, sorted(set(limits or [])))).cast("array<double>"), lambda limit: limit < value)
+    below = F.filter(F.array(*map(F.lit, sorted(set(limits or [])))).cast(f"array<{kind}>"), lambda limit: limit < value)
     return F.when(value.isNull(), 0).otherwise(F.size(below))
 
 
 def quantised(df: DataFrame, dimensions: list[str], bits: int = BITS) -> list[Column]:
-    """A step from 0 to 2^bits - 1 for each dimension, with about equal numbers of rows in each; null is step 0."""
-    scales = _scale(df, dimensions)
+    """A step from 0 to 2^bits - 1 for each dimension, with about equal numbers of rows in each; null is step 0.
+
+    Texts are compared whole, so values that differ only near their end can have steps of their own.
+    """
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    limits = df.agg(*[F.percentile_approx(s, shares, 10_000) for s in scales]).first()
-    return [_step(s, cuts) for s, cuts in zip(scales, limits)]
+    texts = {d: _text_limits(df, d, shares) for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)}
+    numbers = [d for d in dimensions if d not in texts]
+    limits = dict(zip(numbers, df.agg(F.count("*"), *[F.percentile_approx(F.col(d).cast("double"), shares, 10_000) for d in numbers]).first()[1:]))
+    return [_step(F.col(d), texts[d], "string") if d in texts else _step(F.col(d).cast("double"), limits[d], "double") for d in dimensions]
 
 
 def with_hilbert_index(df: DataFrame, steps: list[str], bits: int, index: str) -> DataFrame:
