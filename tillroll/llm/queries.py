@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import compression, contamination, language, mixing, passages, pii, quality, sharding, simhash, urls
+from tillroll.llm import (compression, contamination, infill, language, main_text, mixing, passages, pii, quality, sharding, simhash,
+                          urls, vector_codes)
 from tillroll.llm.text import held_out
+from tillroll.session import store
 from tillroll.sources.tables import read_table
 
 SHARDS = 24
@@ -105,3 +109,29 @@ def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = passages.drop_repeated_passages(docs)
     return kept.select("doc_id", F.aggregate("removed", F.lit(0), lambda n, s: n + s["end"] - s["start"]).alias("removed_chars"),
                        F.col("removed").alias("removed_spans"), "text")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, forms, comments and other surroundings."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    texts = pages.select("page_id", "url", main_text.main_text(pages, main_text.learn_main_text()).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, the error of each and of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(vectors, key="vec_id", vector="embedding", parts=4, entries=256, rounds=4)
+    rows = store(coded, "vector-codes")
+    by_label = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return rows.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, the lengths of its parts, and digests of output and restored text."""
+    docs = infill.fill_in_middle(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    made = [F.col(f"infill.{c}") for c in ("n", "form", "prefix_chars", "middle_chars")]
+    restored = infill.restore(F.col("infill.output"), F.col("infill.form"))
+    return docs.select("doc_id", *made, F.sha2("infill.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
