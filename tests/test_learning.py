@@ -6,9 +6,10 @@ import io
 import itertools
 import zipfile
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tillroll.operators import joins, validate
+from tillroll.operators import joins, learn_flags, validate
 from tillroll.operators.basket_rules import basket_rules
 from tillroll.operators.forecast import demand_forecast
 from tillroll.plans import queries
@@ -105,6 +106,14 @@ def _workbook(sheets):
     return out.getvalue()
 
 
+def test_names_are_judged_after_an_observed_query(spark):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("n")).collect()
+    labels = spark.createDataFrame([("hot dog", "yes"), ("zupa dnia", "yes"), ("mydlo", "no"), ("gazeta", "no")], "name_key string, label string")
+    judged = learn_flags.judge_names(labels.select("name_key"), labels)
+    assert {r.name_key: r.is_fc for r in judged.collect()} == {"hot dog": True, "zupa dnia": True, "mydlo": False, "gazeta": False}
+
+
 def test_workbooks_of_receipts_and_labels(spark):
     receipts = _workbook({"Paragony": {1: {"A": "Raport"}, 3: {"A": "Godzina zakupu", "B": "ID Paragonu", "C": "Data zakupu", "D": "EAN"},
                                        4: {"A": 0.5, "B": 7, "C": 45717, "D": 5.9e12}, 6: {"A": "8:15", "C": "2025-03-02"}}})

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import text
+from tillroll.session import stored_model
 
 
 def name_parts(name: Column) -> Column:
@@ -29,9 +30,9 @@ def judge_names(names: DataFrame, labels: DataFrame, features: int = 1 << 14, pe
     if known.isEmpty():
         judged = names.withColumn("probability", F.lit(0.0))
     else:
-        model = Pipeline(stages=[
+        model = stored_model(names.sparkSession, Pipeline(stages=[
             HashingTF(numFeatures=features, binary=True, inputCol="parts", outputCol="features"),
-            LogisticRegression(labelCol="y", regParam=penalty, probabilityCol="p")]).fit(known)
+            LogisticRegression(labelCol="y", regParam=penalty, probabilityCol="p")]).fit(known))
         judged = (model.transform(names.withColumn("parts", name_parts(F.col("name_key"))))
                   .withColumn("probability", vector_to_array("p")[1]))
     return judged.select("name_key", (F.col("probability") >= 0.5).alias("is_fc"), "probability")

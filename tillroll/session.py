@@ -50,6 +50,16 @@ def store(df: DataFrame, name: str = "stored") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stored_model(spark: SparkSession, model):
+    """A fitted model as read back from the shared folder, without its training summary.
+
+    The summary holds the session, which can't be sent to tasks once a query of it has been observed.
+    """
+    path = fresh_dir(spark, "model")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small configuration or label table, refusing anything above ``max_rows``."""
     rows = df.limit(max_rows + 1).collect()
