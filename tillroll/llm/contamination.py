@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -27,27 +28,32 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(NORMAL).split()
 
 
-def automata(items: list[tuple[str, str]], window: int, chars: int) -> list[ahocorasick.Automaton]:
-    """Automata over all windows of the items; each finds (number of words, ids of the items that hold the window)."""
-    holders: dict[str, list[str]] = {}
-    lengths: dict[str, int] = {}
-    for item, text in items:
-        words = words_of(text)
-        for at in range(max(1, len(words) - window + 1) if words else 0):
-            part = words[at:at + window]
-            pattern = f" {b' '.join(part).decode()} "
-            lengths[pattern] = len(part)
-            holders.setdefault(pattern, []).extend([] if item is None else [item])
-    built, room = [], 0
-    for pattern, ids in holders.items():
-        if room < len(pattern):
-            built.append(ahocorasick.Automaton())
-            room = chars
-        built[-1].add_word(pattern, (lengths[pattern], sorted(set(ids))))
-        room -= len(pattern)
-    for one in built:
-        one.make_automaton()
-    return built
+def item_windows(benchmark: DataFrame, window: int, key: str, text: str) -> DataFrame:
+    """Each different window of the items once, as (pattern, words, items): its number of words and the ids that hold it."""
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for item, item_text in zip(batch["item"], batch["text"]):
+                words = words_of(item_text)
+                parts = [words[at:at + window] for at in range(max(1, len(words) - window + 1) if words else 0)]
+                rows += [(f" {b' '.join(part).decode()} ", len(part), item) for part in parts]
+            yield pd.DataFrame(rows, columns=["pattern", "words", "item"])
+    items = benchmark.select(F.col(key).cast("string").alias("item"), F.col(text).alias("text"))
+    return (items.mapInPandas(cut, "pattern string, words int, item string").groupBy("pattern", "words")
+            .agg(F.array_sort(F.collect_set("item")).alias("items")))
+
+
+def automata(windows: DataFrame, chars: int) -> Iterator[ahocorasick.Automaton]:
+    """Automata over about ``chars`` characters of windows each, one at a time; each finds (number of words, ids of items)."""
+    total = windows.agg(F.coalesce(F.sum(F.length("pattern")), F.lit(0))).first()[0]
+    n = -(-total // chars)
+    for part in range(n):
+        automaton = ahocorasick.Automaton()
+        for pattern, words, items in windows.where(F.pmod(F.xxhash64("pattern"), F.lit(n)) == part).toLocalIterator():
+            automaton.add_word(pattern, (words, items))
+        if len(automaton):
+            automaton.make_automaton()
+            yield automaton
 
 
 def find_items(text: str | None, automaton: ahocorasick.Automaton | None, spans: list = (), items: list = ()) -> dict:
@@ -91,19 +97,19 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, *, found: str = "found
 
     A window is ``window`` consecutive words of an item, or all words of a shorter item. Hit words lie inside any
     occurrence of a window; ``spans`` are their places in the original text, in code points. Texts are scanned once
-    against one automaton of the whole benchmark. A benchmark that one automaton can't hold is cut into several,
-    scanned one after the other over a stored copy, so memory stays the same. Null texts have no words; items
+    against one automaton of the whole benchmark. A benchmark that one automaton can't hold is dealt to several,
+    built and scanned one after the other over a stored copy, so memory stays the same. Null texts have no words; items
     without words match nothing; items without an id are found but not listed. ``found`` replaces a column of that name.
     """
     keep_batches_short(docs.sparkSession)
-    items = [(None if i is None else str(i), t) for i, t in benchmark.select(item_key, item_text).toLocalIterator()]
     docs = docs.drop(found)
     spans, earlier = F.array().cast("array<struct<start:int,end:int>>"), F.array().cast("array<string>")
-    built = automata(items, window, automaton_chars) or [None]
-    for automaton in built[:-1]:
-        docs = materialize(docs.withColumn(found, _scan(automaton, docs, text, spans, earlier)))
-        spans, earlier = F.col(f"{found}.spans"), F.col(f"{found}.items")
-    return docs.withColumn(found, _scan(built[-1], docs, text, spans, earlier))
+    scanned = None
+    for automaton in automata(materialize(item_windows(benchmark, window, item_key, item_text)), automaton_chars):
+        if scanned is not None:
+            docs, spans, earlier = materialize(scanned), F.col(f"{found}.spans"), F.col(f"{found}.items")
+        scanned = docs.withColumn(found, _scan(automaton, docs, text, spans, earlier))
+    return docs.withColumn(found, _scan(None, docs, text, spans, earlier)) if scanned is None else scanned
 
 
 def is_contaminated(found: str = "found", share: int = 20) -> Column:

@@ -50,7 +50,7 @@ class Languages:
         All languages are fitted together first. They then enter in the order of their share for as long as each
         raises the likelihood by more than its penalty.
         """
-        if not any(c.isalpha() for c in text or ""):
+        if not self.names or not any(c.isalpha() for c in text or ""):
             return {}
         counts = np.bincount(trigrams(text), minlength=BUCKETS)
         buckets = np.flatnonzero(counts)
@@ -71,7 +71,10 @@ class Languages:
 
 def learn_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     sample: int = SAMPLE) -> Languages:
-    """Trigram chances of every language named in ``lang``, from about ``sample`` texts of each, drawn by a hash of their key."""
+    """Trigram chances of every language named in ``lang``, from about ``sample`` texts of each, drawn by a hash of their key.
+
+    Without any named language the model knows none and finds none.
+    """
     keep_batches_short(docs.sparkSession)
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = known.groupBy(lang).count()
@@ -91,7 +94,7 @@ def learn_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     counted = (drawn.select("lang", "text").mapInPandas(count, "lang string, bucket int, n long")
                .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     if counted.empty:
-        raise ValueError("no document with a language to learn from")
+        return Languages([], np.empty((BUCKETS, 0)))
     table = counted.pivot_table(index="bucket", columns="lang", values="n", fill_value=0).reindex(range(BUCKETS), fill_value=0)
     table = table[sorted(table.columns)] + PRIOR
     return Languages(list(table.columns), (table / table.sum()).to_numpy())
@@ -100,9 +103,10 @@ def learn_languages(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 def languages(docs: DataFrame, model: Languages, text: str = "text") -> Column:
     """Map column from language to its share of the whole text; empty for null texts and texts without letters."""
     keep_batches_short(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("array<struct<lang:string,share:double>>")
     def mixed(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"lang": k, "share": v} for k, v in shared.value.proportions(t).items()] for t in texts], dtype=object)
+        known = Languages(**shared.value)
+        return pd.Series([[{"lang": k, "share": v} for k, v in known.proportions(t).items()] for t in texts], dtype=object)
     return mixed(F.col(text))

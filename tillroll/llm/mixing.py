@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,11 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.numbering import number_rows
-from tillroll.session import store
+from tillroll.llm.text import set_aside
+from tillroll.session import fresh_dir, store
 
 PERIOD = 4096        #: slots that one task fills
 PART_SLOTS = 256     #: slots whose rows are numbered together
 BLOCK_ROWS = 16      #: rows of one source that follow each other
+AT_ONCE = 1 << 20    #: numbers of blocks done, one for each source and period, that the driver holds at once
 TIE = 1e-5           #: times this close to a whole slot are that slot, whatever the rounding of the division
 
 
@@ -105,10 +108,14 @@ def _schedule(docs: DataFrame, weights: DataFrame, source: str, block_rows: int,
     known = weights.select(_stream(source).alias("_stream"), F.col("weight").cast("double").alias("weight"))
     found = sorted(known.join(sizes, "_stream").collect())
     blocks = np.array([-(-r.rows // block_rows) for r in found], np.int64)
-    periods = list(_periods(np.array([r.weight for r in found]), blocks, max(period, 4 * len(found))))
+    periods = _periods(np.array([r.weight for r in found]), blocks, max(period, 4 * len(found)))
     kinds = {"begin": pa.int64(), "start": pa.int64(), "end": pa.int64(), "sources": pa.list_(pa.int64()),
              "shares": pa.list_(pa.float64()), "done": pa.list_(pa.int64()), "before": pa.list_(pa.int64())}
-    plan = spark.createDataFrame(pa.table({c: pa.array([p[c] for p in periods], kind) for c, kind in kinds.items()}))
+    path = fresh_dir(spark, "mix-periods")
+    for some in itertools.batched(itertools.chain([None], periods), max(2, AT_ONCE // max(1, len(found)))):
+        rows = [p for p in some if p]
+        spark.createDataFrame(pa.table({c: pa.array([p[c] for p in rows], kind) for c, kind in kinds.items()})).write.mode("append").parquet(path)
+    plan = spark.read.parquet(path)
     names = spark.createDataFrame(pa.table({"_source": pa.array(range(len(found)), pa.int64()),
                                             "_stream": pa.array([r["_stream"] for r in found], pa.string())}))
     runs = plan.select("*", F.posexplode(earliest_deadline_first(F.col("shares"), F.col("done"), F.col("start"), F.col("end"))).alias("_at", "_run"))
@@ -137,11 +144,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, key: list[str], *, source:
     number of slots that one task fills; it doesn't change the order.
     """
     schedule = _schedule(docs, weights, source, block_rows, period)
-    rows = number_rows(docs.drop(mix).withColumn("_stream", _stream(source)), "_stream", key, "_row")
+    docs, back = set_aside(docs.drop(mix), "_stream", "_row", "_part", "_before", "_block", "_release", "_deadline", "_slot")
+    rows = number_rows(docs.withColumn("_stream", _stream(source)), "_stream", key, "_row")
     return rows.withColumn("_block", F.expr(f"_row div {block_rows}")).join(schedule, ["_stream", "_block"]).withColumn(mix, F.struct(
         F.col("_block").alias("block"), F.col("_release").alias("release"), F.col("_deadline").alias("deadline"),
         F.col("_slot").alias("slot"), F.pmod("_row", F.lit(block_rows)).cast("int").alias("row"),
-    )).select(*docs.drop(mix).columns, mix)
+    )).select(*docs.columns, mix).withColumnsRenamed(back)
 
 
 def in_mixed_order(mixed: DataFrame, mix: str = "mix") -> DataFrame:
@@ -152,6 +160,7 @@ def in_mixed_order(mixed: DataFrame, mix: str = "mix") -> DataFrame:
 
 def number_in_mixed_order(mixed: DataFrame, group: str, number: str, mix: str = "mix") -> DataFrame:
     """``mixed`` with ``number``: 0, 1, 2 ... within each value of ``group`` in the order of the mix, without the column ``mix``."""
-    placed = mixed.drop(number).withColumns({"_slot": F.col(f"{mix}.slot"), "_place": F.col(f"{mix}.row")})
+    mixed, back = set_aside(mixed.drop(number), "_slot", "_place", "_part", "_before")
+    placed = mixed.withColumns({"_slot": F.col(f"{mix}.slot"), "_place": F.col(f"{mix}.row")})
     numbered = number_rows(placed, group, ["_slot", "_place"], number, part=F.expr(f"_slot div {PART_SLOTS}"))
-    return numbered.drop("_slot", "_place", mix)
+    return numbered.drop("_slot", "_place", mix).withColumnsRenamed(back)

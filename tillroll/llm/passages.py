@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillroll.llm.text import keep_batches_short
-from tillroll.session import materialize
+from tillroll.llm.text import keep_batches_short, set_aside
+from tillroll.session import materialize, store
 
 #: One random number for each byte value. The rolling hash doubles and adds, so 16 bits remember 16 bytes.
 GEAR = np.random.default_rng(16).integers(0, 1 << 16, 256, np.uint16)
@@ -36,64 +38,72 @@ def cuts(data: bytes) -> np.ndarray:
 
 
 def text_chunks(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Chunks of every whole text: key, start and end in bytes, and a 64-bit digest."""
+    """Chunks of every whole text: key and ``_row``, start and end in bytes as one number, and a 64-bit digest."""
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, ends, digests = [], [], [], []
-            for row, t in enumerate(batch.column(1)):
+            rows, places, digests = [], [], []
+            for row, t in enumerate(batch.column(2)):
                 data = (t.as_py() or "").encode()
                 end = cuts(data)
                 start = np.append(0, end)[:-1] if len(end) else end
                 rows.append(np.full(len(end), row))
-                starts.append(start)
-                ends.append(end)
+                places.append(start << 32 | end)
                 digests += [xxhash.xxh64_intdigest(data[a:b]) for a, b in zip(start.tolist(), end.tolist())]
-            keys = batch.column(0).take(pa.array(np.concatenate(rows), pa.int64()))
-            places = [pa.array(np.concatenate(x), pa.int32()) for x in (starts, ends)]
-            yield pa.RecordBatch.from_arrays([keys, *places, pa.array(np.array(digests, np.uint64).view(np.int64))],
-                                             ["key", "start", "end", "digest"])
+            rows = pa.array(np.concatenate(rows), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.concatenate(places), pa.int64()),
+                                              pa.array(np.array(digests, np.uint64).view(np.int64))], ["key", "row", "place", "digest"])
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(chunk, f"key {kind}, start int, end int, digest long")
+    return docs.select(key, "_row", text).mapInArrow(chunk, f"key {kind}, row long, place long, digest long")
 
 
-def repeated_spans(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_repeat: int = MIN_REPEAT) -> DataFrame:
-    """Documents with passages that occur earlier in the corpus: (key, spans), spans in bytes.
-
-    Earlier means in a document with a smaller key, or before in the same one. Each chunk's first occurrence stays.
-    Neighbouring repeated chunks are joined, and runs under ``min_repeat`` bytes are left alone as common phrases.
-    """
-    keep_batches_short(docs.sparkSession)
+def repeated_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Repeated chunks of each document, in their order: (key, _row, places)."""
     chunks = text_chunks(docs, key, text)      # cut twice: storing all chunks takes more disk than it saves time
-    firsts = materialize(chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("key", "start")).alias("first"))
+    place = F.struct("key", "row", "place")
+    firsts = materialize(chunks.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("first"))
                          .where("n > 1").select("digest", "first"))
-    repeats = chunks.join(firsts, "digest").where(F.struct("key", "start") != F.col("first"))
-    runs = F.expr("""aggregate(array_sort(collect_list(struct(start, end))), cast(array() as array<struct<start:int,end:int>>),
-        (runs, c) -> if(size(runs) > 0 and element_at(runs, -1).end = c.start,
-                        concat(slice(runs, 1, size(runs) - 1), array(struct(element_at(runs, -1).start as start, c.end as end))),
-                        concat(runs, array(c))))""")
-    return (repeats.groupBy("key").agg(runs.alias("spans"))
-            .select(F.col("key").alias(key), F.filter("spans", lambda s: s["end"] - s["start"] >= min_repeat).alias("spans"))
-            .where(F.size("spans") > 0))
+    repeats = chunks.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
+    return repeats.groupBy("key", "row").agg(F.array_sort(F.collect_set("place")).alias("_places")).select(
+        F.col("key").alias("_key"), F.col("row").alias("_row"), "_places")
+
+
+def without(text: str | None, places: np.ndarray | None, min_repeat: int) -> tuple[str | None, list[dict]]:
+    """A text without its runs of repeated chunks of at least ``min_repeat`` bytes, and those runs in code points."""
+    if text is None or places is None:
+        return text, []
+    start, end = places >> 32, places & 0xFFFFFFFF
+    new_run = np.append(True, start[1:] != end[:-1])
+    start, end = start[new_run], end[np.append(new_run[1:], True)]
+    long = end - start >= min_repeat
+    data, kept, removed, done, chars = text.encode(), [], [], 0, 0
+    for a, b in zip(start[long].tolist(), end[long].tolist()):
+        kept.append(data[done:a].decode())
+        chars += len(kept[-1])
+        removed.append({"start": chars, "end": (chars := chars + len(data[a:b].decode()))})
+        done = b
+    return "".join(kept) + data[done:].decode(), removed
 
 
 def drop_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_repeat: int = MIN_REPEAT,
                            removed: str = "removed") -> DataFrame:
     """``docs`` without the passages that occur earlier in the corpus.
 
-    ``removed`` lists what was taken out: start and end in code points of the original text. Null texts stay null; a
-    copy of an earlier text becomes empty. Keys must be unique; ``removed`` replaces a column of that name.
+    Earlier means in a document with a smaller key, or before in the same one. Each chunk's first occurrence stays.
+    Neighbouring repeated chunks are joined, and runs under ``min_repeat`` bytes are left alone as common phrases.
+    ``removed`` lists what was taken out: start and end in code points of the original text; it replaces a column of that
+    name. Null texts stay null; a copy of an earlier text becomes empty. Different texts that share a key are told apart,
+    and follow each other in an order of their own. Rows that repeat as a whole are one document: all lose the same passages.
     """
-    spans = repeated_spans(docs, key=key, text=text, min_repeat=min_repeat).withColumnRenamed("spans", removed)
-    data = F.col(text).cast("binary")
-
-    def piece(start: Column, end: Column) -> Column:
-        return F.substring(data, start + 1, end - start).cast("string")
-    cut = F.col(removed)
-    kept = F.transform(F.sequence(F.lit(0), F.size(cut)), lambda i: piece(
-        F.when(i == 0, 0).otherwise(cut[i - 1]["end"]), F.when(i == F.size(cut), F.octet_length(text)).otherwise(cut[i]["start"])))
-    places = F.transform(cut, lambda s: F.struct(F.length(piece(F.lit(0), s["start"])).alias("start"),
-                                                 F.length(piece(F.lit(0), s["end"])).alias("end")))
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    placed = docs.drop(removed).join(spans, key, "left").withColumn("_places", F.coalesce(places, none))
-    return placed.withColumn(text, F.when(cut.isNull(), F.col(text)).otherwise(F.array_join(kept, ""))).select(
-        *docs.drop(removed).columns, F.col("_places").alias(removed))
+    keep_batches_short(docs.sparkSession)
+    docs, back = set_aside(docs.drop(removed), "_row", "_key", "_places", "_cut")
+    shared = store(docs.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("n")).where("n > 1").select("_key"), "shared-keys")
+    named = docs.join(shared, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn(
+        "_row", F.when(F.col("_key").isNull() & F.col(key).isNotNull(), F.lit(0)).otherwise(F.xxhash64(F.coalesce(text, F.lit(""))))).drop("_key")
+    spans = repeated_spans(named, key, text)
+
+    @F.pandas_udf(T.StructType().add("text", "string").add("removed", T.ArrayType(T.StructType().add("start", "integer").add("end", "integer"))))
+    def cut(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([without(t, p, min_repeat) for t, p in zip(texts, places)], columns=["text", "removed"])
+    placed = named.join(spans, F.col(key).eqNullSafe(F.col("_key")) & (named["_row"] == spans["_row"]), "left").withColumn("_cut", cut(text, "_places"))
+    return placed.select(*[F.col("_cut.text").alias(text) if c == text else F.col(c) for c in docs.columns],
+                         F.col("_cut.removed").alias(removed)).withColumnsRenamed(back)

@@ -47,12 +47,14 @@ class Neighbours:
 
     def place(self, rows: np.ndarray) -> np.ndarray:
         """Unit vectors of texts in the latent space; a text without content is at the origin."""
-        points = (rows - self.mean) @ self.axes
+        points = rows @ self.axes - self.mean @ self.axes
         points *= rows.any(axis=1, keepdims=True)
         return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
-        """Share of label 1 among the nearest neighbours, weighted by cosine similarity."""
+        """Share of label 1 among the nearest neighbours, weighted by cosine similarity; one half if there are none."""
+        if not len(self.points):
+            return np.full(len(rows), 0.5)
         near = self.place(rows) @ self.points.T
         k = min(NEIGHBOURS, near.shape[1])
         best = np.argpartition(-near, k - 1, axis=1)[:, :k]
@@ -62,14 +64,17 @@ class Neighbours:
 
 
 def latent_space(rows: np.ndarray, labels: np.ndarray) -> Neighbours:
-    """Latent semantic axes by truncated singular value decomposition with a fixed random start."""
+    """Latent semantic axes by truncated singular value decomposition with a fixed random start.
+
+    The rows take most of the memory, so their mean is taken off the products rather than off a copy of them.
+    """
     mean = rows.mean(axis=0)
-    rows = rows - mean
     axes = np.random.default_rng(0).standard_normal((rows.shape[1], min(TOPICS, *rows.shape)), np.float32)
     for _ in range(4):
-        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+        seen = rows @ axes - mean @ axes
+        axes, _ = np.linalg.qr(rows.T @ seen - np.outer(mean, seen.sum(axis=0)))
     model = Neighbours(mean, axes.astype(np.float32), np.empty(0), labels.astype(np.float32))
-    model.points = model.place(rows + mean)
+    model.points = model.place(rows)
     return model
 
 
@@ -78,7 +83,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", te
     """Learn from at most ``sample`` labelled rows, drawn by a hash of their key.
 
     ``labels`` holds (key, label 0 or 1); rows without a label are passed over. The texts become fixed-size counts in the
-    tasks, so the driver receives ``sample`` short vectors whatever the corpus holds.
+    tasks, so the driver receives ``sample`` short vectors whatever the corpus holds. Without any label every text scores 0.5.
     """
     keep_batches_short(docs.sparkSession)
     chosen = (labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("_label"))
@@ -87,20 +92,25 @@ def learn_quality(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", te
     @F.pandas_udf("binary")
     def counted(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t).astype(np.float16).tobytes() for t in texts], dtype=object)
-    rows = docs.select(key, text).join(F.broadcast(chosen), key).select(key, "_label", counted(text).alias("counts")).toPandas()
-    if rows.empty:
-        raise ValueError("no labelled document to learn quality from")
-    rows = rows.sort_values(key)
-    return latent_space(np.stack([np.frombuffer(r, np.float16) for r in rows["counts"]]).astype(np.float32), rows["_label"].to_numpy())
+    rows = docs.select(key, text).join(F.broadcast(chosen), key).select(key, "_label", counted(text).alias("counts")).toArrow()
+    if not len(rows):
+        return Neighbours(np.zeros(FEATURES, np.float32), np.zeros((FEATURES, 0), np.float32), np.empty((0, 0)), np.empty(0))
+    labels, counts = rows["_label"].to_numpy(), np.empty((len(rows), FEATURES), np.float32)
+    order = np.argsort(rows[key].to_numpy(), kind="stable")
+    for place, row in enumerate(order.tolist()):
+        counts[place] = np.frombuffer(rows["counts"][row].as_buffer(), np.float16)
+    del rows
+    return latent_space(counts, labels[order])
 
 
 def quality(docs: DataFrame, model: Neighbours, text: str = "text") -> Column:
     """Score from 0 to 1 of every text: the higher, the likelier label 1. Null and empty texts score 0."""
     keep_batches_short(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.pandas_udf("double")
     def scored(texts: pd.Series) -> pd.Series:
-        blocks = [shared.value.score(np.stack([features(t) for t in texts[at:at + BLOCK]])) for at in range(0, len(texts), BLOCK)]
+        known = Neighbours(**shared.value)
+        blocks = [known.score(np.stack([features(t) for t in texts[at:at + BLOCK]])) for at in range(0, len(texts), BLOCK)]
         return pd.Series(np.concatenate(blocks) if blocks else [], dtype="float64")
     return scored(F.col(text))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.numbering import number_rows
+from tillroll.llm.text import set_aside
 from tillroll.session import materialize
 
 BITS = 4         #: each dimension is quantised to 16 steps
@@ -86,8 +87,8 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], key: list[str], shards:
     Nulls count as the lowest value. Columns named like the new ones are replaced. Keep ``df`` a stored table: it is
     read for the limits, for the counts and for the result. Fewer rows than shards leave the last shards empty.
     """
-    df = df.drop(shard, slot)
     steps = [f"_step{i}" for i in range(len(dimensions))]
+    df, back = set_aside(df.drop(shard, slot), *steps, "_cell", "_start", "_all", "_row", "_rows", "_part", "_before", "_turned", "_gray", "_turn")
     placed = df.withColumns(dict(zip(steps, quantised(df, dimensions, bits))))
     cells = with_hilbert_index(materialize(placed.groupBy(*steps).agg(F.count("*").alias("_rows"))), steps, bits, "_cell")
     earlier = Window.orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +97,7 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], key: list[str], shards:
     numbered = number_rows(placed.join(F.broadcast(cells), steps).drop(*steps), "_cell", key, "_row", CELL_PARTS)
     exact = F.expr(f"(_start + _row) * {shards} div _all")
     return numbered.withColumn(shard, exact.cast("int")).withColumn(
-        slot, F.expr(f"_start + _row - (`{shard}` * _all + {shards - 1}) div {shards}")).drop("_cell", "_start", "_all", "_row")
+        slot, F.expr(f"_start + _row - (`{shard}` * _all + {shards - 1}) div {shards}")).drop("_cell", "_start", "_all", "_row").withColumnsRenamed(back)
 
 
 def write_shards(sharded: DataFrame, path: str, shard: str = "shard", slot: str = "slot") -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.text import keep_batches_short
+from tillroll.llm.text import keep_batches_short, set_aside
 from tillroll.session import materialize
 
 #: Shingles hashed before their bits are added up; bounds the memory that a very long text takes.
@@ -104,6 +104,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle: int = 4, max_bits: int = 4
 
     Rows that share a key are told apart by their fingerprints. If the document that stays is repeated, one of its rows stays.
     """
+    docs, back = set_aside(docs, "_n", "_print", "_found", "_row")
     rows = near_duplicates(docs, shingle=shingle, max_bits=max_bits, key=key, text=text)
     first = F.min(F.when(F.col(key) == F.col("component"), F.col("print")))
     keys = rows.groupBy(key).agg(F.count("*").alias("_n"), first.alias("_print"))
@@ -111,7 +112,7 @@ def drop_near_duplicates(docs: DataFrame, *, shingle: int = 4, max_bits: int = 4
     single = docs.join(keys.select(key), key, "left_anti").select(docs.columns)
     again = keys.where(F.col("_print").isNotNull()).select(key, "_print")
     if again.isEmpty():
-        return single
+        return single.withColumnsRenamed(back)
     repeated = docs.join(again, key).withColumn("_found", fingerprint(text, shingle)).where("_found = _print")
     one = repeated.groupBy(key).agg(F.min_by(F.struct(*docs.columns), F.coalesce(text, F.lit(""))).alias("_row"))
-    return single.unionByName(one.select("_row.*"))
+    return single.unionByName(one.select("_row.*")).withColumnsRenamed(back)

@@ -9,6 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.text import set_aside
+from tillroll.session import stored_model
+
 #: (site and path, verdict). A rule holds for the site and its subdomains where the path starts with the rule's.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 GRAM = 4             #: characters of an n-gram
@@ -46,11 +49,11 @@ def _grams(host: str, path: str) -> Column:
 
 def learn_urls(labelled: DataFrame) -> PipelineModel:
     """Model from rows (host, path, allowed 0 or 1). The table must be small; it is read in each step of the fit."""
-    return Pipeline(stages=[
+    return stored_model(labelled.sparkSession, Pipeline(stages=[
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=FEATURES, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="allowed", probabilityCol="_chances", rawPredictionCol="_raw",
                            predictionCol="_prediction", regParam=0.01, maxIter=50),
-    ]).fit(labelled.select(_grams("host", "path").alias("_grams"), F.col("allowed").cast("double").alias("allowed")))
+    ]).fit(labelled.select(_grams("host", "path").alias("_grams"), F.col("allowed").cast("double").alias("allowed"))))
 
 
 def examples(urls: DataFrame, url: str = "url", sample: int = SAMPLE) -> DataFrame:
@@ -68,9 +71,9 @@ def judge_urls(urls: DataFrame, model: PipelineModel, url: str = "url") -> DataF
     The longest rule that fits decides; where none does, the model blocks scores under one half. A null or malformed URL
     has an empty host and path and is judged like any other. Columns named like the new ones are replaced.
     """
-    kept = urls.drop("host", "path", "rule", "verdict", "score")
+    kept, back = set_aside(urls.drop("host", "path", "rule", "verdict", "score"), "_grams", "_features", "_chances", "_raw", "_prediction")
     parts = kept.withColumns({"host": host_of(url), "path": path_of(url)})
     scored = model.transform(parts.withColumn("_grams", _grams("host", "path")))
     score, rule = vector_to_array("_chances")[1], rule_for("host", "path")
     return scored.select(*kept.columns, "host", "path", rule["rule"].alias("rule"), F.coalesce(
-        rule["verdict"], F.when(score >= 0.5, "allow").otherwise("block")).alias("verdict"), score.alias("score"))
+        rule["verdict"], F.when(score >= 0.5, "allow").otherwise("block")).alias("verdict"), score.alias("score")).withColumnsRenamed(back)
