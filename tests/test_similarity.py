@@ -6,9 +6,8 @@ import random
 from difflib import SequenceMatcher
 
 import pytest
-from pyspark.sql import functions as F
 
-from tillroll.functions import similarity, text
+from tillroll.functions import similarity
 
 
 def _lcs_dp(a: str, b: str) -> int:
@@ -57,22 +56,32 @@ PAIRS = [("hot dog classic", "hot dog"), ("kawa latte duza", "latte"), ("zapieka
          ("kanapka kurczak", "kurczak kanapka premium"), ("nachos", "nachosy")]
 
 
-def test_token_set_score_matches_definition(spark):
-    df = spark.createDataFrame(PAIRS, "x string, y string")
-    xw, yw = text.word_set(F.col("x")), text.word_set(F.col("y"))
-    _, left, right = similarity.token_set_parts(xw, yw)
-    scored = (df.withColumns({"_l": left, "_r": right})
-              .withColumn("_lcs", similarity.lcs_udf(F.col("_l"), F.col("_r")))
-              .withColumn("s", similarity.token_set_score(xw, yw, F.col("_lcs"))))
-    for row in scored.collect():
-        assert row.s == pytest.approx(_token_set_ratio(row.x, row.y)), (row.x, row.y)
-
-
-def test_sequence_ratio_and_jaccard(spark):
-    df = spark.createDataFrame(PAIRS, "x string, y string")
-    out = df.select("x", "y", similarity.sequence_ratio_udf(F.col("x"), F.col("y")).alias("r"),
-                    similarity.jaccard(F.split("x", " "), F.split("y", " ")).alias("j")).collect()
-    for row in out:
-        assert row.r == pytest.approx(SequenceMatcher(None, row.x, row.y).ratio())
-        xs, ys = set(row.x.split(" ")), set(row.y.split(" "))
-        assert row.j == pytest.approx(len(xs & ys) / len(xs | ys))
+def test_token_set_score_matches_definition():
+    for x, y in PAIRS:
+        place, score, _ = similarity.Shelf([sorted(set(y.split()))]).best_token_set(sorted(set(x.split())))
+        assert place == 0 and score == pytest.approx(_token_set_ratio(x, y)), (x, y)
+
+
+def _names(rng: random.Random, n: int) -> list[str]:
+    word = lambda: "".join(rng.choice("abcdeo") for _ in range(rng.randint(1, 7)))
+    common = [word() for _ in range(25)]
+    return [" ".join(rng.choice(common) if rng.random() < 0.5 else word() for _ in range(rng.randint(0, 5))) for _ in range(n)]
+
+
+def test_pruned_searches_equal_comparing_all():
+    rng = random.Random(11)
+    menu, products = _names(rng, 150) + ["x" * 250 + " a", "a b", "b a"], _names(rng, 300) + ["x" * 249, ""]
+    words = [list(dict.fromkeys(m.split())) for m in menu]
+    shelf, compared = similarity.Shelf(words, menu), 0
+    for p in products:
+        own = list(dict.fromkeys(p.split()))
+        scores = [_token_set_ratio(p, m) for m in menu]
+        place, score, n = shelf.best_token_set(own)
+        assert place == scores.index(max(scores)) and score == pytest.approx(max(scores))
+        compared += n
+        among = [i for i, w in enumerate(words) if set(w) & set(own)] or range(len(menu))
+        hybrid = [(0.6 * (len(set(words[i]) & set(own)) / len(set(words[i]) | set(own)) if own and words[i] else 0.0)
+                   + 0.4 * SequenceMatcher(None, p, menu[i], False).ratio(), -i) for i in among]
+        place, score, _, _ = shelf.best_hybrid(own, p)
+        assert (score, -place) == (pytest.approx(max(hybrid)[0]), max(hybrid)[1])
+    assert compared < 0.3 * len(menu) * len(products)

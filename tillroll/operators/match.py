@@ -6,21 +6,27 @@ menu and the result is joined back to lines as a dimension.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import presets
-from tillroll.functions import rules, similarity, text
+from tillroll.functions import rules, text
+from tillroll.functions.similarity import Shelf
 from tillroll.schemas import require_columns
+from tillroll.session import store
+
+MENU_BLOCK = 4096    #: menu rows that each product is searched for in at once
 
 
 def spread(keys: DataFrame) -> DataFrame:
-    """Spread distinct keys over every core before they fan out into product x menu pairs.
+    """Spread distinct keys over every core before the menu is searched for each.
 
-    Adaptive execution sizes partitions by the keys' bytes and would pack a small key set into
-    one task, although each key then becomes one scored pair per menu row.
+    Adaptive execution sizes partitions by the keys' bytes and would pack a small key set into one task.
     """
     return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism)
 
@@ -59,31 +65,63 @@ def modal_product_line(lines: DataFrame, key_col: str = "product_name", line_col
     return keys.join(modal, "product_raw", "left")
 
 
+BEST = T.StructType().add("menu_item", "string").add("menu_category", "string").add("score", "double").add("compared", "long").add("shares", "boolean")
+
+
+def _better_in(shelf: Shelf, named: list[tuple[str, str]], find: Callable[[Shelf, pd.Series, pd.Series], list]):
+    """Function of (text, words, best so far) that searches one block of the menu."""
+    columns = BEST.names
+
+    def better(texts: pd.Series, words: pd.Series, best: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for (place, score, compared, *shares), before in zip(find(shelf, words, texts), best.itertuples(index=False)):
+            now = (all(shares), score)       # in a search that asks for shared words, a row with one beats all without
+            total = before.compared + compared
+            out.append((*named[place], score, total, now[0]) if now > (before.shares, before.score) else (*before[:3], total, before.shares))
+        return pd.DataFrame(out, columns=columns)
+    return F.pandas_udf(better, BEST)
+
+
+def _search_menu(texts: DataFrame, menu: DataFrame, find: Callable[[Shelf, pd.Series, pd.Series], list]) -> DataFrame:
+    """``texts`` (``_text``, ``_words``) with ``_best``: the row of ``menu`` to which ``find`` gives the highest score.
+
+    The menu is taken in its order and in blocks, so that a long one never lies in one place as a whole; a later row must
+    beat the best row of the blocks before it.
+    """
+    rows = menu.select("menu_item", "menu_category", "_menu_words", "_menu_text").orderBy("menu_ord", "menu_item", "menu_category")
+    none = F.struct(F.lit(None).cast("string").alias("menu_item"), F.lit(None).cast("string").alias("menu_category"),
+                    F.lit(-1.0).alias("score"), F.lit(0).cast("long").alias("compared"), F.lit(False).alias("shares"))
+    found = texts.withColumn("_best", none)
+    for number, block in enumerate(itertools.batched(rows.toLocalIterator(), MENU_BLOCK)):
+        search = _better_in(Shelf([r["_menu_words"] for r in block], [r["_menu_text"] for r in block]),
+                            [(r["menu_item"], r["menu_category"]) for r in block], find)
+        found = (store(found) if number else found).withColumn("_best", search("_text", "_words", "_best"))
+    return found
+
+
 def token_set_match(products: DataFrame, menu: DataFrame, col: str = "product_norm") -> DataFrame:
     """Best menu item for each distinct normalised text by token-set score.
 
     Highest score wins, the lowest menu_ord on ties; the score is truncated to an integer after
     choosing. Item and category are given however low the score; an empty menu gives nulls and 0.
     """
-    norms = spread(products.select(F.col(col).alias("_norm")).where(F.col("_norm").isNotNull()).distinct())
-    items = prepare_menu(menu).select(F.struct("menu_ord", "menu_item", "menu_category", "menu_item_norm").alias("m"))
-    pairs = (norms.crossJoin(items)
-             .withColumn("_x", text.word_set(F.col("_norm")))
-             .withColumn("_y", text.word_set(F.col("m.menu_item_norm"))))
-    _, left, right = similarity.token_set_parts(F.col("_x"), F.col("_y"))
-    pairs = pairs.withColumns({"_left": left, "_right": right})
-    pairs = pairs.withColumn("_lcs", similarity.lcs_udf(F.col("_left"), F.col("_right")))
-    scored = pairs.withColumn("_score", similarity.token_set_score(F.col("_x"), F.col("_y"), F.col("_lcs")))
-    best = (scored.groupBy("_norm").agg(F.max_by(
-        F.struct(F.col("m.menu_item").alias("best_match_item"), F.col("m.menu_category").alias("match_category"),
-                 F.col("_score").alias("s")),
-        F.struct(F.col("_score"), -F.col("m.menu_ord"))).alias("b"))
-        .select("_norm", "b.best_match_item", "b.match_category",
-                F.floor(F.col("b.s")).cast("int").alias("score")))
-    out = products.join(best, products[col] == best["_norm"], "left").drop("_norm")
+    best = token_set_search(products.select(F.col(col).alias("_norm")), menu)
+    out = products.join(best.select("_norm", "best_match_item", "match_category", F.floor("score").cast("int").alias("score")),
+                        products[col] == best["_norm"], "left").drop("_norm")
     return out.withColumn("score", F.coalesce(F.col("score"), F.lit(0)))
 
 
+def token_set_search(norms: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each distinct text of ``_norm`` with its best menu row, the exact score, and the menu rows ``compared`` by characters."""
+    texts = spread(norms.where(F.col("_norm").isNotNull()).distinct()).select(
+        "_norm", F.col("_norm").alias("_text"), text.word_set(F.col("_norm")).alias("_words"))
+    norm = F.coalesce("menu_item_norm", F.lit(""))
+    items = prepare_menu(menu).withColumns({"_menu_text": norm, "_menu_words": text.word_set(norm)})
+    found = _search_menu(texts, items, lambda shelf, words, _: [shelf.best_token_set(list(w)) for w in words])
+    return found.select("_norm", F.col("_best.menu_item").alias("best_match_item"), F.col("_best.menu_category").alias("match_category"),
+                        F.greatest("_best.score", F.lit(0.0)).alias("score"), "_best.compared")
+
+
 def is_fc_decision(rule_fc, category, score, norm, threshold: int = presets.FC_MATCH_THRESHOLD,
                    categories: Sequence[str] | None = None,
                    category_min_score: int = presets.FC_CATEGORY_MIN_SCORE,
@@ -133,32 +171,21 @@ def hybrid_match(catalog: DataFrame, menu: DataFrame, threshold: float = presets
     Products sharing no token with any menu row are scored against all rows. Below the threshold
     the item and category are empty strings and the score stays; no tokens gives score 0.
     """
-    m = prepare_menu(menu).withColumn("menu_fold", text.fold_text(F.col("menu_item")))
-    keys = ["ean", "product"]
-    cat = catalog.withColumn("_ptoks", F.array_distinct("prod_tokens"))
-    with_tokens = cat.where(F.size("_ptoks") > 0)
-    menu_tokens = m.select("menu_ord", F.explode(F.array_distinct("menu_tokens")).alias("_tok")).distinct()
-    shared = (with_tokens.select(*keys, F.explode("_ptoks").alias("_tok"))
-              .join(menu_tokens, "_tok").select(*keys, "menu_ord").distinct())
-    unshared = (with_tokens.select(*keys).join(shared.select(*keys).distinct(), keys, "left_anti")
-                .crossJoin(m.select("menu_ord")))
-    menu_attrs = m.select("menu_ord", "menu_item", "menu_category", "menu_fold",
-                          F.array_distinct("menu_tokens").alias("_mtoks"))
-    cands = (spread(shared.unionByName(unshared))
-             .join(with_tokens.select(*keys, "product_norm", "_ptoks"), keys)
-             .join(menu_attrs, "menu_ord"))
-    scored = cands.withColumn(
-        "_score", F.lit(0.6) * similarity.jaccard(F.col("_ptoks"), F.col("_mtoks"))
-        + F.lit(0.4) * similarity.sequence_ratio_udf(F.col("product_norm"), F.col("menu_fold")))
-    best = scored.groupBy(*keys).agg(F.max_by(
-        F.struct("menu_item", "menu_category", F.col("_score").alias("s")),
-        F.struct(F.col("_score"), -F.col("menu_ord"))).alias("b"))
-    out = cat.join(best, keys, "left")
-    score = F.coalesce(F.col("b.s"), F.lit(0.0))
+    best = hybrid_search(catalog, menu)
+    score = F.coalesce(F.col("_score"), F.lit(0.0))
     ok = score >= threshold
-    return out.select(
-        *keys, "lines_count",
-        F.when(ok, F.col("b.menu_item")).otherwise(F.lit("")).alias("match_item"),
-        F.when(ok, F.col("b.menu_category")).otherwise(F.lit("")).alias("match_category"),
-        score.alias("score"),
-        ok.alias("is_food_corner_auto"))
+    return catalog.join(best, "product", "left").select(
+        "ean", "product", "lines_count",
+        F.when(ok, F.col("_item")).otherwise(F.lit("")).alias("match_item"),
+        F.when(ok, F.col("_category")).otherwise(F.lit("")).alias("match_category"),
+        score.alias("score"), ok.alias("is_food_corner_auto"))
+
+
+def hybrid_search(catalog: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each distinct product with tokens: its best menu row, the score, and the menu rows ``compared`` by characters."""
+    products = spread(catalog.where(F.size("prod_tokens") > 0).select("product").distinct())
+    texts = products.select("product", text.fold_text(F.col("product")).alias("_text"), F.array_distinct(text.tokens(F.col("product"))).alias("_words"))
+    items = prepare_menu(menu).withColumns({"_menu_text": text.fold_text(F.col("menu_item")), "_menu_words": F.array_distinct("menu_tokens")})
+    found = _search_menu(texts, items, lambda shelf, words, folded: [shelf.best_hybrid(list(w), t) for w, t in zip(words, folded)])
+    return found.select("product", F.col("_best.menu_item").alias("_item"), F.col("_best.menu_category").alias("_category"),
+                        F.greatest("_best.score", F.lit(0.0)).alias("_score"), F.col("_best.compared").alias("compared"))
