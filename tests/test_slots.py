@@ -42,3 +42,12 @@ def test_slot_lines_keep_row_count(spark, odd_dir):
     raw = read_table(spark, odd_dir, "receipt_lines")
     assert q.assign_slots(spark, odd_dir).count() == raw.count()
     assert os.path.isdir(odd_dir)
+
+
+def test_the_first_of_many_ranges_wins(spark):
+    rows = [("main", i, f"slot {i}", f"{(i * 7) % 24:02d}:{i % 60:02d}", f"{(i * 7) % 24 + 1:02d}:{i % 60:02d}", i) for i in range(20_000)]
+    rows += [("main", -1, "all", "00:00", "24:00", 15_000), ("main", -2, "never", "10:00", "10:00", -5), ("other", -3, "other", "00:00", "24:00", -9)]
+    table = spark.createDataFrame(rows, "schedule string, slot_id int, label string, start_time string, end_time string, range_ord int")
+    in_order = [r[1:5] for r in sorted(rows, key=lambda r: r[5]) if r[0] == "main"]
+    found = {r._minute: r.slot_id for r in clean.minute_slots(spark, clean.slot_ranges(table.repartition(4), "main")).collect()}
+    assert found == {minute: _first_range(in_order, minute)[0] for minute in range(1440)}

@@ -119,3 +119,9 @@ def clock_minutes(hhmm: str) -> int:
     """'HH:MM' -> minutes after midnight; '24:00' is the end of the day."""
     h, m = hhmm.strip().split(":")
     return int(h) * 60 + int(m)
+
+
+def minutes_of_clock(hhmm: Column) -> Column:
+    """'HH:MM' -> minutes after midnight, as :func:`clock_minutes`; null for other texts."""
+    parts = F.split(F.trim(hhmm), ":")
+    return F.get(parts, F.lit(0)).try_cast("int") * 60 + F.get(parts, F.lit(1)).try_cast("int")

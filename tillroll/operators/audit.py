@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import presets
+from tillroll.operators.order import quantiles
 
 
 def one_row(spark: SparkSession, **cols: Column) -> DataFrame:
@@ -136,9 +137,8 @@ def outlier_report(lines: DataFrame, qty_threshold: Column, price_threshold: Col
 
 def quantile_outliers(lines: DataFrame, q: float = 0.999, sample: int = 10) -> DataFrame:
     """Outliers above exact linearly interpolated quantiles of quantity and price."""
-    qp = lines.agg(F.percentile(F.col("qty").cast("double"), F.lit(q))).scalar()
-    pp = lines.agg(F.percentile(F.col("unit_price_gross").cast("double"), F.lit(q))).scalar()
-    return outlier_report(lines, qp.cast("double"), pp.cast("double"), sample)
+    thresholds = [F.lit(quantiles(lines, col, [q])[0]).cast("double") for col in ("qty", "unit_price_gross")]
+    return outlier_report(lines, *thresholds, sample)
 
 
 def approx_quantile_outliers(lines: DataFrame, q: float = 0.999, sample: int = 10,

@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from tillroll import presets, schemas
 from tillroll.functions import numbers, text, times
-from tillroll.session import bounded_collect
 
 SlotRange = tuple[int, str, str, str]
 
@@ -106,11 +105,17 @@ def with_calendar(df: DataFrame, col: str = "ts_local") -> DataFrame:
 
 
 def slot_ranges(schedules: DataFrame, schedule: str = "main") -> list[SlotRange]:
-    """Ordered (slot_id, label, start, end) ranges of one schedule of a slot-schedule table."""
-    rows = bounded_collect(
-        schedules.where(F.col("schedule") == schedule).orderBy("range_ord")
-        .select("slot_id", "label", "start_time", "end_time"), 10_000, "slot schedule")
-    return [(r.slot_id, r.label, r.start_time, r.end_time) for r in rows]
+    """Ordered (slot_id, label, start, end) ranges of one schedule of a slot-schedule table.
+
+    Ranges that are not the first for any minute of the day decide nothing and are left out, so there are never more than
+    minutes in a day, however long the schedule is.
+    """
+    fields = ["range_ord", "slot_id", "label", "start_time", "end_time"]
+    start, end = times.minutes_of_clock(F.col("start_time")), times.minutes_of_clock(F.col("end_time"))
+    ranges = schedules.where((F.col("schedule") == schedule) & (start < end)).select(
+        F.struct(*fields).alias("range"), F.explode(F.sequence(start, end - 1)).alias("minute"))
+    first = ranges.groupBy("minute").agg(F.min("range").alias("range")).select("range.*").distinct()
+    return [tuple(r)[1:] for r in first.orderBy(*fields).collect()]
 
 
 def schedule_time_zone(schedules: DataFrame, schedule: str = "main",

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.audit import one_row
+from tillroll.operators.order import quantiles
+from tillroll.session import store
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
@@ -40,9 +42,8 @@ def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
 def box_stats(df: DataFrame, col: str) -> DataFrame:
     """Quartiles (linear interpolation), whiskers at the furthest points within 1.5 IQR, outliers."""
     spark = df.sparkSession
-    vals = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    qs = vals.agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).select("q").scalar()
-    q1, med, q3 = qs[0], qs[1], qs[2]
+    vals = store(df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull()))
+    q1, med, q3 = (F.lit(q).cast("double") for q in quantiles(vals, "v", [0.25, 0.5, 0.75]))
     iqr = q3 - q1
     low_fence, high_fence = q1 - 1.5 * iqr, q3 + 1.5 * iqr
     whiskers = vals.agg(F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("wl"),

@@ -145,7 +145,6 @@ def legacy_report_job(invoice: DataFrame, label_map: DataFrame, menu: DataFrame,
     fc_lines = store(joins.attach_catalog_match(legacy, matched))
     labelled = joins.attach_labels(legacy, label_map)
     ranking = rankings.fc_product_ranking(fc_lines)
-    ranks = rankings.slot_product_ranks(legacy)
     reports = {
         "slot_kpis_legacy": bk.legacy_slot_kpis(legacy, receipt="id_paragonu"),
         "fc_slot_kpis": bk.legacy_slot_kpis(fc_lines.where(F.col("is_fc")), receipt="id_paragonu"),
@@ -155,7 +154,7 @@ def legacy_report_job(invoice: DataFrame, label_map: DataFrame, menu: DataFrame,
         "fc_basket_mix": bk.fc_basket_mix(fc_lines, receipt="id_paragonu"),
         "fc_basket_type_mix": bk.fc_basket_type_mix(labelled, receipt="id_paragonu"),
         "fc_product_slot_share": bk.fc_product_slot_share(fc_lines),
-        "top_products_per_slot": rankings.top_products_per_slot(ranks, "value", presets.TOP_SLOT_PRODUCTS),
+        "top_products_per_slot": rankings.top_products_per_slot(rankings.slot_product_sales(legacy), "value", presets.TOP_SLOT_PRODUCTS),
         "fc_product_ranking": ranking,
         "fast_movers": rankings.fast_movers(ranking),
         "slow_movers": rankings.slow_movers(ranking),

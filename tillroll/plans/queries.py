@@ -547,7 +547,7 @@ def slot_product_ranks(spark, data_dir):
 
 def top_products_per_slot(spark, data_dir):
     """The first 30 products per legacy slot by sales value."""
-    return rankings.top_products_per_slot(slot_product_ranks(spark, data_dir), "value", presets.TOP_SLOT_PRODUCTS)
+    return rankings.top_products_per_slot(rankings.slot_product_sales(_legacy(spark, data_dir)), "value", presets.TOP_SLOT_PRODUCTS)
 
 
 def top_fc_lines(spark, data_dir):
@@ -672,7 +672,7 @@ def read_workbooks(spark, data_dir):
 
 def fc_demand_forecast(spark, data_dir):
     """Prepared-food units per slot: the last four weeks with a test forecast, and the next four weeks."""
-    slots = sorted({r[0] for r in clean.slot_ranges(_t(spark, data_dir, "slot_schedules"), "main")})
+    slots = [r[0] for r in _t(spark, data_dir, "slot_schedules").where("schedule = 'main'").select("slot_id").distinct().orderBy("slot_id").collect()]
     return forecast.demand_forecast(store(forecast.daily_units(_facts(spark, data_dir))), slots)
 
 

@@ -37,6 +37,9 @@ MENU = T.StructType([
     T.StructField("menu_ord", T.IntegerType(), False),
 ])
 
+PRODUCT_MAPPING = ("product_raw string, product_norm string, product_line string, best_match_item string, match_category string, "
+                   "score int, is_food_corner_auto boolean")
+
 QTY = T.DecimalType(12, 3)
 PRICE = T.DecimalType(14, 4)
 LINE_VALUE = T.DecimalType(27, 7)

@@ -58,11 +58,3 @@ def stored_model(spark: SparkSession, model):
     path = fresh_dir(spark, "model")
     model.write().save(path)
     return type(model).load(path)
-
-
-def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small configuration or label table, refusing anything above ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is not configuration")
-    return rows
