@@ -50,17 +50,26 @@ def profile_table(df: DataFrame, required: Sequence[str] | None = None) -> DataF
                     F.col("e.column").isin(repeated).alias("repeated")))
 
 
+def repeats(df: DataFrame) -> DataFrame:
+    """Number of rows that equal an earlier one, nulls included.
+
+    Only digests of rows are shuffled. Whole rows are compared where a digest occurs again, as different rows may share one.
+    """
+    digests = df.select(F.xxhash64(*df.columns).alias("_digest"))
+    again = digests.groupBy("_digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_digest")
+    alike = df.withColumn("_digest", F.xxhash64(*df.columns)).join(again, "_digest", "left_semi")
+    return alike.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1))
+
+
 def duplicate_report(df: DataFrame, receipt: str = "receipt_id",
                      item_cols: Sequence[str] = ("receipt_id", "nazwa_produktu", "cena_jednostkowa_brutto", "qty")) -> DataFrame:
     """Rows, distinct receipts, exact duplicate lines, and repeated items within a receipt.
 
-    Copies after the first are counted; nulls compare equal. Each count is one grouped
-    aggregation with map-side combining.
+    Copies after the first are counted; nulls compare equal.
     """
     spark = df.sparkSession
-    pos = _positional(df)
-    exact = pos.groupBy(*pos.columns).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1)).scalar()
-    items = df.groupBy(*item_cols).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1)).scalar()
+    exact = repeats(_positional(df)).scalar()
+    items = repeats(_positional(df.select(*item_cols))).scalar()
     base = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(receipt).alias("u"))
     return one_row(spark,
                    rows=base.select("rows").scalar(),

@@ -10,11 +10,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll import presets
-from tillroll.operators.baskets import fill_grid
 from tillroll.operators.classify import assign_family
 from tillroll.operators.clean import is_non_product
 from tillroll.operators.joins import basket_products, lines_in_fc_baskets
-from tillroll.operators.rankings import fc_product_ranking, top_fc_families
+from tillroll.operators.rankings import fc_product_ranking
+from tillroll.session import store
+
+
+def _companions_of_families(lines: DataFrame, k: int) -> tuple[list[str], DataFrame]:
+    """The k top FC families in their order, and (family, companion, line_pairs, baskets) of all their companions.
+
+    The lines are read once. Each companion row then learns from its own basket how many lines of every family are in it,
+    so no row is joined or repeated for a family.
+    """
+    products = store(assign_family(basket_products(lines)), "basket-products")
+    fc = F.col("side") == "fc"
+    top = (products.where(fc).groupBy("family").agg(F.count_distinct("basket_id").alias("baskets"))
+           .orderBy(F.desc("baskets"), F.asc("family")).limit(k))
+    families = [r.family for r in top.collect()]
+    basket = Window.partitionBy("basket_id")
+    beside = [F.count_if(fc & (F.col("family") == f)).over(basket).alias(f"n{i}") for i, f in enumerate(families)]
+    companions = products.select("side", F.col("product_line").alias("companion"), *beside).where(~fc).groupBy("companion").agg(
+        F.array(*[F.struct(F.lit(f).alias("family"), F.sum(f"n{i}").alias("line_pairs"), F.count_if(F.col(f"n{i}") > 0).alias("baskets"))
+                  for i, f in enumerate(families)]).cast("array<struct<family:string,line_pairs:bigint,baskets:bigint>>").alias("pairs"))
+    return families, companions.select("companion", F.explode("pairs").alias("p")).where("p.baskets > 0").select(
+        "p.family", "companion", "p.line_pairs", "p.baskets")
 
 
 def family_companion_pairs(lines: DataFrame, k: int = presets.TOP_FAMILIES) -> DataFrame:
@@ -22,29 +42,19 @@ def family_companion_pairs(lines: DataFrame, k: int = presets.TOP_FAMILIES) -> D
 
     A basket with two product lines of one family counts twice in ``line_pairs``.
     """
-    fams = top_fc_families(lines, k).where(F.col("variant") == "no_packaging").select("family")
-    bp = basket_products(lines)
-    fc = (assign_family(bp.where(F.col("side") == "fc"))
-          .join(F.broadcast(fams), "family", "left_semi")
-          .groupBy("basket_id", "family").agg(F.count(F.lit(1)).alias("n")))
-    companions = bp.where(F.col("side") == "non_fc").select("basket_id", F.col("product_line").alias("companion"))
-    return (fc.join(companions, "basket_id")
-            .groupBy("family", "companion")
-            .agg(F.sum("n").cast("bigint").alias("line_pairs"), F.count(F.lit(1)).alias("baskets")))
+    return _companions_of_families(lines, k)[1]
 
 
 def family_companion_matrix(lines: DataFrame, k: int = presets.TOP_FAMILIES,
                             m: int = presets.TOP_COMPANIONS) -> DataFrame:
     """The m strongest companions crossed with the top families, zero-filled, long form."""
-    fams = top_fc_families(lines, k).where(F.col("variant") == "no_packaging").select(
-        F.col("rank").alias("family_rank"), "family")
-    pairs = family_companion_pairs(lines, k)
-    top = (pairs.groupBy("companion").agg(F.sum("line_pairs").alias("_t"))
-           .orderBy(F.desc("_t"), F.asc("companion")).limit(m))
-    picked = pairs.join(F.broadcast(top.select("companion")), "companion", "left_semi")
-    grid = fill_grid(picked, "companion", "family", "line_pairs", fams.agg(F.collect_set("family")).scalar())
-    return (grid.join(F.broadcast(fams), "family")
-            .select("family_rank", "family", "companion", F.col("line_pairs").cast("bigint")))
+    families, pairs = _companions_of_families(lines, k)
+    cells = [F.struct(F.lit(i + 1).alias("family_rank"), F.lit(f).alias("family"),
+                      F.sum(F.when(F.col("family") == f, F.col("line_pairs")).otherwise(0)).alias("line_pairs")) for i, f in enumerate(families)]
+    top = (pairs.groupBy("companion").agg(F.sum("line_pairs").alias("_all"), F.array(*cells).cast(
+        "array<struct<family_rank:int,family:string,line_pairs:bigint>>").alias("cells"))
+        .orderBy(F.desc("_all"), F.asc("companion")).limit(m))
+    return top.select("companion", F.explode("cells").alias("c")).select("c.family_rank", "c.family", "companion", "c.line_pairs")
 
 
 def top_companions(lines: DataFrame, k: int = presets.TOP_COMPANION_PRODUCTS) -> DataFrame:

@@ -81,8 +81,11 @@ def attach_labels(lines: DataFrame, label_map: DataFrame, strategy: str = "best_
     b = by_ean.select(F.col("ean_key").alias(ean_col), F.struct(F.lit(True).alias("hit"), *cols).alias("_b"))
     joined = lines.join(a, [ean_col, name_col], "left").join(b, [ean_col], "left")
     if strategy == "best_rate":
-        hits = joined.agg(F.count_if(F.col("_a").isNotNull()).alias("a"),
-                          F.count_if(F.col("_b").isNotNull()).alias("b"))
+        # counted over distinct keys, so that the lines themselves are joined only once
+        keys = lines.groupBy(ean_col, name_col).agg(F.count(F.lit(1)).alias("n"))
+        hits = keys.join(a, [ean_col, name_col], "left").join(b, [ean_col], "left").agg(
+            F.sum(F.when(F.col("_a").isNotNull(), F.col("n")).otherwise(0)).alias("a"),
+            F.sum(F.when(F.col("_b").isNotNull(), F.col("n")).otherwise(0)).alias("b"))
         use_b = F.coalesce(hits.select(F.col("b") > F.col("a")).scalar(), F.lit(False))
         chosen = F.when(use_b, F.col("_b")).otherwise(F.coalesce(F.col("_a"), F.col("_b")))
     elif strategy == "cascade":
