@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.operators import clean
+from tillroll.sources.records import csv_records
 
 # Null marker in report files, so an empty string and a null stay different.
 REPORT_NULL = "\\N"
@@ -64,28 +65,33 @@ def allow_charsets(spark: SparkSession, encodings: Sequence[str]) -> None:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def _file_kinds(spark: SparkSession, files: list[str], encodings: Sequence[str]) -> dict[tuple[str, str], list[str]]:
-    """Files by (encoding, header line). One scan of the raw lines finds both for every file."""
+#: A value that is still open where the line ends. It may also fit a few other lines, which then only take the longer way.
+OPEN_VALUE = r'(?:^|,)"[^"]*+(?:""[^"]*+)*+$'
+
+
+def _file_kinds(spark: SparkSession, files: list[str], encodings: Sequence[str]) -> dict[tuple[str, str, bool], list[str]]:
+    """Files by encoding, header line and whether values span lines. One scan of the raw lines finds all for every file."""
     lines = spark.read.text(files).select("value", F.col("_metadata.file_path").alias("path"), F.struct(
         "_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"))
     kinds = lines.groupBy("path").agg(F.min_by(F.hex(F.col("value").cast("binary")), "place").alias("header"),
-                                      F.bool_and(F.is_valid_utf8("value")).alias("valid"))
-    out: dict[tuple[str, str], list[str]] = {}
+                                      F.bool_and(F.is_valid_utf8("value")).alias("valid"),
+                                      F.bool_or(F.contains("value", F.lit('"')) & F.rlike("value", F.lit(OPEN_VALUE))).alias("spans"))
+    out: dict[tuple[str, str, bool], list[str]] = {}
     for row in kinds.toLocalIterator():
         utf8 = row.valid or len(encodings) == 1
-        out.setdefault((encodings[0] if utf8 else encodings[1], row.header), []).append(row.path)
+        out.setdefault((encodings[0] if utf8 else encodings[1], row.header, row.spans), []).append(row.path)
     return dict(sorted(out.items()))
 
 
 def read_receipt_files(spark: SparkSession, folder: str, suffix: str = ".csv",
-                       encodings: Sequence[str] = ("UTF-8", "cp1250"), multi_line: bool = True) -> DataFrame:
+                       encodings: Sequence[str] = ("UTF-8", "cp1250")) -> DataFrame:
     """All headed comma CSV exports below ``folder``, appended, under clean column names.
 
     Columns are bound by each file's own header (trimmed, lower-cased, aliased), so files with
     columns in another order or with extra or missing columns line up. Files whose bytes are not
-    valid UTF-8 are read in the second encoding. Files that share a header and an encoding are read
-    in one scan. Quoted fields may hold commas, doubled quotes and line breaks; ``multi_line=False``
-    gives up line breaks so that one large file can be split. Every value stays text, and a
+    valid UTF-8 are read in the second encoding; encodings must extend ASCII. Files that share a header and an encoding are read
+    in one scan. Quoted fields may hold commas, doubled quotes and line breaks. Every file is read by as many tasks as it has
+    blocks, those with line breaks in fields too. Every value stays text, and a
     ``source_path`` column tells which file a row came from. A folder without files gives no rows.
     """
     files = list_files(spark, folder, suffix)
@@ -94,10 +100,17 @@ def read_receipt_files(spark: SparkSession, folder: str, suffix: str = ".csv",
         return clean.normalize_columns(spark.createDataFrame([], names)).withColumn("source_path", F.lit(""))
     allow_charsets(spark, encodings)
     parts = []
-    for (encoding, _), paths in _file_kinds(spark, files, encodings).items():
-        rows = (spark.read.option("header", True).option("sep", ",").option("encoding", encoding).option("escape", '"')
-                .option("multiLine", multi_line).option("mode", "PERMISSIVE").option("inferSchema", False).csv(paths))
-        parts.append(clean.normalize_columns(rows.withColumn("source_path", F.col("_metadata.file_path"))))
+    form = {"sep": ",", "escape": '"', "mode": "PERMISSIVE"}
+    for (encoding, _, spans), paths in _file_kinds(spark, files, encodings).items():
+        reader = spark.read.options(header=True, encoding=encoding, inferSchema=False, multiLine=spans, **form)
+        if spans:
+            columns = reader.csv(paths[0]).columns       # reads the header only
+            kind = ", ".join(f"`{c.replace('`', '``')}` string" for c in columns)
+            rows = csv_records(spark, paths, encoding).where(~F.col("first")).select(F.from_csv("record", kind, form).alias("row"), "path")
+            rows = rows.select("row.*", F.col("path").alias("source_path"))
+        else:
+            rows = reader.csv(paths).withColumn("source_path", F.col("_metadata.file_path"))
+        parts.append(clean.normalize_columns(rows))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
