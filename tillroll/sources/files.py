@@ -170,7 +170,7 @@ def clean_table_folders(root: str, name: str) -> list[tuple[str, str]]:
     return [("parquet", f"{root}/clean_lines_{name}.parquet"), ("csv", f"{root}/clean_lines_{name}.csv.gz")]
 
 
-def _versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
+def versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
     """(number, whether its write was completed) of each version below a table's folder."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
@@ -182,7 +182,7 @@ def _versions(spark: SparkSession, folder: str) -> list[tuple[int, bool]]:
 def _newest(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
     """(format, path) of the newest completed version of a table; Parquet wins a tie."""
     done = [(number, fmt == "parquet", fmt, f"{folder}/v{number}") for fmt, folder in clean_table_folders(root, name)
-            for number, complete in _versions(spark, folder) if complete]
+            for number, complete in versions(spark, folder) if complete]
     return max(done)[2:] if done else None
 
 
@@ -202,7 +202,7 @@ def _write_version(df: DataFrame, root: str, name: str) -> str:
     """Write the next version of a table: Parquet, or gzip CSV if the Parquet writer fails."""
     spark = df.sparkSession
     folders = clean_table_folders(root, name)
-    number = 1 + max([0, *(n for _, folder in folders for n, _ in _versions(spark, folder))])
+    number = 1 + max([0, *(n for _, folder in folders for n, _ in versions(spark, folder))])
     (_, parquet), (_, csv) = folders
     try:
         _write_parquet(df, f"{parquet}/v{number}")
