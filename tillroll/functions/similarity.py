@@ -6,16 +6,11 @@ compared in the order of their bounds until none can beat the best score, so the
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable
 from difflib import SequenceMatcher
 from functools import cached_property
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Ship this module's helpers to Python workers by value, so executors need no installed package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LETTERS = 64         #: counters of characters; characters that share one only loosen the bound
 ROUNDING = 1e-9      #: a bound this far below a score can't be that score

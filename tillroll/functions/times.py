@@ -107,8 +107,8 @@ def with_resolved_time(df: DataFrame, naive: str, tz: str, local_out: str = "ts_
 
 
 def weekday_name(date: Column) -> Column:
-    """Full English weekday name of a date."""
-    return F.element_at(F.array(*[F.lit(d) for d in _WEEKDAYS]), F.dayofweek(date))
+    """Full English weekday name of a date; null for null, for which ``element_at`` would repeat the row before."""
+    return F.get(F.array(*[F.lit(d) for d in _WEEKDAYS]), F.dayofweek(date) - 1)
 
 
 def minute_of_day(ts_local: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import presets
+from tillroll.operators.labels import normalize_labels
 from tillroll.operators.order import quantiles
 
 
@@ -207,3 +208,15 @@ def match_summary(matched: DataFrame, min_score: float = 0.7, k: int = 10) -> Da
                    "ean", "product", "match_item", "score"))
     return counts.unionByName(top)
 
+
+def label_diagnostics(labelled: DataFrame, label_map: DataFrame) -> DataFrame:
+    """Size of the manual label map, and what its labels reach among lines that ``attach_labels`` has labelled."""
+    lm = normalize_labels(label_map)
+    agg = labelled.agg(
+        F.try_divide(F.count_if("matched").cast("double"), F.count(F.lit(1)).cast("double")).alias("match_rate"),
+        F.count_if("is_fc").alias("fc_lines"),
+        F.count_distinct(F.when(F.col("is_fc"), F.col("name_key"))).alias("fc_products"),
+        F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max"),
+        F.count_distinct("id_paragonu").alias("receipts"))
+    return agg.select(lm.agg(F.count(F.lit(1))).scalar().alias("map_rows"),
+                      lm.agg(F.count_if(F.col("label") == "yes")).scalar().alias("map_yes"), "*")

@@ -102,19 +102,22 @@ def override_flags(lines: DataFrame, label_map: DataFrame, ean_type: T.DataType,
                    flag: str = "is_food_corner_auto") -> DataFrame:
     """Manual labels over the automatic flag: "yes" and "no" decide, any other label or none leaves the flag.
 
-    A line takes the first label of its barcode and name; without one, the first label of its barcode.
     """
+    label = F.col("manual_label")
+    return with_manual_label(lines, label_map, ean_type).select(
+        "basket_id", "date", "slot_id", "product_line", "product_name", "ean_key", "qty", "line_value_gross", flag, "manual_label",
+        F.when(label == "yes", True).when(label == "no", False).otherwise(F.col(flag)).alias("is_food_corner"))
+
+
+def with_manual_label(lines: DataFrame, label_map: DataFrame, ean_type: T.DataType) -> DataFrame:
+    """``lines`` with ``manual_label``: the first label of a line's barcode and name, or else the first of its barcode."""
     prepared = prepare_label_map(label_map)
     by_both = first_per_key(prepared, ["ean_key", "name_key"], "map_ord", ["label"]).withColumnRenamed("label", "_both")
     by_ean = first_per_key(prepared, ["ean_key"], "map_ord", ["label"]).withColumnRenamed("label", "_ean")
     keyed = lines.withColumns({"ean_key": numbers.ean_text(F.col("ean"), ean_type),
                                "name_key": text.name_key(F.col("product_name"))})
-    label = F.col("manual_label")
     return (keyed.join(by_both, ["ean_key", "name_key"], "left").join(by_ean, "ean_key", "left")
-            .withColumn("manual_label", F.coalesce("_both", "_ean"))
-            .select("basket_id", "date", "slot_id", "product_line", "product_name", "ean_key", "qty", "line_value_gross",
-                    flag, "manual_label",
-                    F.when(label == "yes", True).when(label == "no", False).otherwise(F.col(flag)).alias("is_food_corner")))
+            .withColumn("manual_label", F.coalesce("_both", "_ean")).drop("_both", "_ean"))
 
 
 def lines_in_fc_baskets(lines: DataFrame, flag: str = "is_food_corner_auto", basket: str = "basket_id") -> DataFrame:

@@ -137,8 +137,11 @@ def is_fc_decision(rule_fc, category, score, norm, threshold: int = presets.FC_M
 
 def map_products(lines: DataFrame, menu: DataFrame, threshold: int = presets.FC_MATCH_THRESHOLD,
                  key_col: str = "product_line", allow: Sequence[str] | None = None,
-                 deny: Sequence[str] | None = None) -> DataFrame:
-    """Main product mapping: one row per distinct raw key with match, score and the FC decision."""
+                 deny: Sequence[str] | None = None, with_rule: bool = False) -> DataFrame:
+    """Main product mapping: one row per distinct raw key with match, score and the FC decision.
+
+    ``with_rule`` adds ``rule_fc``, what the word patterns alone decide.
+    """
     products = distinct_products(lines, key_col)
     if key_col == "product_line":
         products = products.withColumn("product_line", F.col("product_norm"))
@@ -154,7 +157,30 @@ def map_products(lines: DataFrame, menu: DataFrame, threshold: int = presets.FC_
     return matched.select(
         "product_raw", "product_norm", "product_line", "best_match_item", "match_category", "score",
         is_fc_decision(rule_fc, F.col("match_category"), F.col("score"), F.col("product_norm"), threshold)
-        .alias("is_food_corner_auto"))
+        .alias("is_food_corner_auto"), *([rule_fc.alias("rule_fc")] if with_rule else []))
+
+
+def threshold_outcomes(labelled: DataFrame, mapping: DataFrame) -> DataFrame:
+    """How well the automatic flag agrees with manual labels at every threshold from 0 to 100, and which agrees best.
+
+    ``labelled`` has ``product_norm`` and ``manual_label`` ("yes" or "no") of each line. Each product of ``mapping`` has a highest
+    threshold at which it is still flagged, so all thresholds follow from one count of lines by that level.
+    """
+    never = ~is_fc_decision(F.lit(True), F.col("match_category"), F.col("score"), F.col("product_norm"))
+    always = is_fc_decision(F.col("rule_fc"), F.col("match_category"), F.col("score"), F.col("product_norm"), threshold=101)
+    levels = mapping.select("product_norm", F.when(never, -1).when(always, 101).otherwise(F.col("score")).alias("level")).distinct()
+    counts = labelled.groupBy("product_norm", "manual_label").agg(F.count(F.lit(1)).alias("n")).join(levels, "product_norm")
+    by_level = counts.groupBy("level").agg(*[F.sum(F.when(F.col("manual_label") == v, F.col("n")).otherwise(0)).alias(v) for v in ("yes", "no")])
+    flagged, total = F.col("level") >= F.col("threshold"), lambda c, when: F.coalesce(F.sum(F.when(when, F.col(c))), F.lit(0)).cast("bigint")
+    thresholds = labelled.sparkSession.range(101).select(F.col("id").cast("int").alias("threshold"))
+    outcomes = thresholds.join(F.broadcast(by_level), F.lit(True), "left").groupBy("threshold").agg(     # at most 103 levels
+        total("yes", flagged).alias("true_yes"), total("no", flagged).alias("false_yes"),
+        total("yes", ~flagged).alias("false_no"), total("no", ~flagged).alias("true_no"))
+    hit, wrong, missed = (F.col(c).cast("double") for c in ("true_yes", "false_yes", "false_no"))
+    rated = outcomes.select("*", F.try_divide(hit, hit + wrong).alias("precision"), F.try_divide(hit, hit + missed).alias("recall"),
+                            F.try_divide(2 * hit, 2 * hit + wrong + missed).alias("f1"))
+    best = rated.where("f1 is not null").agg(F.max(F.struct("f1", "threshold"))["threshold"]).scalar()
+    return rated.withColumn("best", F.coalesce(F.col("threshold") == best, F.lit(False)))
 
 
 def product_catalog(legacy_lines: DataFrame) -> DataFrame:

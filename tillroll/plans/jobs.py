@@ -18,7 +18,7 @@ from tillroll import presets, schemas
 from tillroll.operators import (audit, baskets as bk, clean, copurchase, joins, rankings, stats, validate)
 from tillroll.plans import pipelines
 from tillroll.session import store
-from tillroll.sources import files
+from tillroll.sources import files, workbooks
 
 MANIFEST = T.StructType([T.StructField("report", T.StringType()), T.StructField("rows", T.LongType()),
                          T.StructField("path", T.StringType())])
@@ -32,6 +32,16 @@ def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], folder: s
     return out
 
 
+def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> list[tuple[str, int, str]]:
+    """Results that grow with the data are written by many tasks, as Parquet."""
+    out = []
+    for name, df in tables.items():
+        path = f"{folder}/{name}.parquet"
+        df.write.parquet(path)
+        out.append((name, spark.read.parquet(path).count(), path))
+    return out
+
+
 def _manifest(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
     return spark.createDataFrame(rows, MANIFEST)
 
@@ -137,28 +147,42 @@ def core_report_job(spark: SparkSession, fact_root: str, run_date: str, out_root
 
 def legacy_report_job(invoice: DataFrame, label_map: DataFrame, menu: DataFrame, schedules: DataFrame,
                       out_root: str, run_date: str) -> DataFrame:
-    """Workbook lines and manual labels -> slot KPIs, catalogue matching, rankings, basket mixes
-    and anchor co-purchases as report files; returns their manifest."""
+    """Workbook lines and manual labels -> slot KPIs, catalogue matching, rankings, basket mixes, label diagnostics, shares of
+    prepared food and anchor co-purchases; returns their manifest.
+
+    Reports of a bounded size are CSV files; results by product or receipt are Parquet tables.
+    """
     spark = invoice.sparkSession
     legacy = store(pipelines.legacy_lines(invoice, schedules))
     matched = pipelines.catalog_matches(invoice, menu, schedules)
     fc_lines = store(joins.attach_catalog_match(legacy, matched))
-    labelled = joins.attach_labels(legacy, label_map)
+    labelled = store(joins.attach_labels(legacy, label_map))
+    shares = store(bk.fc_share_per_receipt(fc_lines, receipt="id_paragonu"))
     ranking = rankings.fc_product_ranking(fc_lines)
     reports = {
         "slot_kpis_legacy": bk.legacy_slot_kpis(legacy, receipt="id_paragonu"),
         "fc_slot_kpis": bk.legacy_slot_kpis(fc_lines.where(F.col("is_fc")), receipt="id_paragonu"),
-        "catalog_matches": matched,
         "match_summary": audit.match_summary(matched),
         "fc_sales_by_slot": bk.fc_sales_by_slot(fc_lines, receipt="id_paragonu"),
         "fc_basket_mix": bk.fc_basket_mix(fc_lines, receipt="id_paragonu"),
         "fc_basket_type_mix": bk.fc_basket_type_mix(labelled, receipt="id_paragonu"),
         "fc_product_slot_share": bk.fc_product_slot_share(fc_lines),
         "top_products_per_slot": rankings.top_products_per_slot(rankings.slot_product_sales(legacy), "value", presets.TOP_SLOT_PRODUCTS),
-        "fc_product_ranking": ranking,
         "fast_movers": rankings.fast_movers(ranking),
         "slow_movers": rankings.slow_movers(ranking),
         "anchor_copurchases": copurchase.anchor_copurchases(fc_lines, receipt="id_paragonu"),
         "any_anchor_copurchases": copurchase.any_anchor_copurchases(fc_lines, receipt="id_paragonu"),
+        "label_diagnostics": audit.label_diagnostics(labelled, label_map),
+        "histogram": stats.histogram(shares.where(F.col("only_fc")), "fc_share", 20),
     }
-    return _manifest(spark, _write_reports(spark, reports, f"{out_root}/legacy_{run_date}"))
+    tables = {"catalog_matches": matched, "fc_product_ranking": ranking, "fc_share_per_receipt": shares}
+    folder = f"{out_root}/legacy_{run_date}"
+    return _manifest(spark, _write_reports(spark, reports, folder) + _write_tables(spark, tables, folder))
+
+
+def unify_sales_job(raw: DataFrame, invoice: DataFrame, workbook_files: DataFrame, schedules: DataFrame, out_root: str) -> DataFrame:
+    """Bring the receipt lines of all three sources into one typed table, written by local date; returns it as written."""
+    lines = pipelines.sales_history(raw, invoice, workbooks.read_receipt_workbooks(workbook_files), schedules)
+    path = f"{out_root}/sales_history_{uuid.uuid4().hex[:12]}"
+    (lines.withColumn("date", F.col("ts_local").cast("date")).hint("rebalance", "date").write.partitionBy("date").parquet(path))
+    return raw.sparkSession.read.schema(lines.schema).parquet(path).select(*lines.columns)

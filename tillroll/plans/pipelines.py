@@ -34,14 +34,14 @@ def product_mapping(raw: DataFrame, menu: DataFrame, threshold: int = presets.FC
 
 def clean_receipts(raw: DataFrame, menu: DataFrame, schedules: DataFrame | None = None,
                    threshold: int = presets.FC_MATCH_THRESHOLD, mapping: DataFrame | None = None,
-                   keep: Sequence[str] = (), any_valid_time: bool | None = None) -> DataFrame:
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Raw landed lines -> the typed, slotted, FC-labelled fact table (one row per raw row).
 
     ``keep`` names extra input columns carried through unchanged after the fact columns.
-    ``any_valid_time`` is for a part of the input: whether the whole has a valid purchase time.
+    A line whose date or time can't be read has no timestamp, even if no line has one.
     """
     m = product_mapping(raw, menu, threshold) if mapping is None else mapping
-    lines = joins.attach_mapping(typed_lines(raw, schedules, any_valid_time), m, "product_line", null_empty_keys=True)
+    lines = joins.attach_mapping(typed_lines(raw, schedules, any_valid_time=True), m, "product_line", null_empty_keys=True)
     return lines.select(*schemas.CLEAN_LINE_COLUMNS, *keep)
 
 
@@ -80,3 +80,24 @@ def labelled_legacy_lines(invoice: DataFrame, label_map: DataFrame, schedules: D
                           strategy: str = "best_rate") -> DataFrame:
     """Legacy lines with manual labels: ``matched``, ``is_fc`` and ``fc_type``."""
     return joins.attach_labels(legacy_lines(invoice, schedules), label_map, strategy)
+
+
+def sales_history(raw: DataFrame, invoice: DataFrame, workbooks: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Receipt lines of CSV exports, of the older line export and of spreadsheet workbooks under one schema.
+
+    ``workbooks`` are the lines read from the workbooks. Lines of the last two lacking a receipt, date, time or product are left
+    out. All sources get local time, slot, number and value by the same rules.
+    """
+    def part(source: str, lines: DataFrame, receipt: str) -> DataFrame:
+        types = lines.schema
+        return lines.select(
+            F.lit(source).alias("source"), F.col(receipt).cast("bigint").alias("receipt_id"),
+            F.substring_index(text.trim_all(F.col("data_zakupu")), " ", 1).alias("_date"), F.col("godzina_zakupu").alias("_time"),
+            numbers.ean_text(F.col("ean"), types["ean"].dataType).alias("ean_key"), text.name_key(F.col("nazwa_produktu")).alias("name_key"),
+            *[numbers.to_decimal(F.col(c), kind, types[c].dataType).alias(name) for c, name, kind in (
+                ("qty" if "qty" in types.names else "ilosc", "qty", schemas.QTY), ("cena_jednostkowa_brutto", "unit_price_gross", schemas.PRICE))])
+    lines = (part("csv", raw, "receipt_id").unionByName(part("export", clean.drop_incomplete_lines(invoice), "id_paragonu"))
+             .unionByName(part("workbook", clean.drop_incomplete_lines(workbooks), "id_paragonu")))
+    lines = clean.build_timestamp(lines, clean.schedule_time_zone(schedules, "main"), "_date", "_time", any_valid_time=True)
+    lines = clean.with_line_value(clean.assign_slots(lines, clean.slot_ranges(schedules, "main")))
+    return lines.select("source", "receipt_id", "ts_local", "slot_id", "ean_key", "name_key", "qty", "unit_price_gross", "line_value_gross")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll import presets
 from tillroll.functions import numbers, text
-from tillroll.operators import (audit, basket_rules as rules, baskets as bk, classify, clean, copurchase, forecast, joins,
-                                labels, learn_flags, match, rankings, stats)
+from tillroll.operators import (audit, basket_rules as rules, baskets as bk, classify, clean, copurchase, cube, forecast, joins,
+                                labels, learn_flags, match, prices, rankings, register, stats)
 from tillroll.plans import jobs, pipelines
 from tillroll.session import fresh_dir, store
 from tillroll.sources import files, workbooks
@@ -415,16 +415,7 @@ def late_rows_report(spark, data_dir):
 
 def label_diagnostics(spark, data_dir):
     """Manual label map diagnostics."""
-    lm = labels.normalize_labels(_t(spark, data_dir, "label_map"))
-    lines = _labelled(spark, data_dir)
-    agg = lines.agg(
-        F.try_divide(F.count_if("matched").cast("double"), F.count(F.lit(1)).cast("double")).alias("match_rate"),
-        F.count_if("is_fc").alias("fc_lines"),
-        F.count_distinct(F.when(F.col("is_fc"), F.col("name_key"))).alias("fc_products"),
-        F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max"),
-        F.count_distinct("id_paragonu").alias("receipts"))
-    return agg.select(lm.agg(F.count(F.lit(1))).scalar().alias("map_rows"),
-                      lm.agg(F.count_if(F.col("label") == "yes")).scalar().alias("map_yes"), "*")
+    return audit.label_diagnostics(_labelled(spark, data_dir), _t(spark, data_dir, "label_map"))
 
 
 def label_auto_agreement(spark, data_dir):
@@ -661,6 +652,44 @@ def correct_flags_job(spark, data_dir):
                                   fresh_dir(spark, "corrected"))
 
 
+def price_errors(spark, data_dir):
+    """Receipt lines with a price ten times the usual one or a tenth of it, and how far they distort sales."""
+    return prices.price_errors(clean.cast_numbers(clean.normalize_columns(_t(spark, data_dir, "receipt_lines"))))
+
+
+def sales_cube(spark, data_dir):
+    """Receipts, units and value by month, shop, part of the day and prepared food, with every subtotal."""
+    lines = pipelines.clean_receipts(_t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "menu_items"),
+                                     _t(spark, data_dir, "slot_schedules"), keep=["sklep_id"])
+    named = lines.select("*", F.date_format("date", "yyyy-MM").alias("month"), F.col("sklep_id").alias("shop_id"),
+                         F.col("is_food_corner_auto").alias("is_food_corner"))
+    return cube.sales_cube(named, ["month", "shop_id", "slot_id", "is_food_corner"])
+
+
+def tune_match_threshold(spark, data_dir):
+    """Agreement of the menu match with manual labels at every threshold, to choose one by."""
+    raw, menu = _t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "menu_items")
+    lines = joins.with_manual_label(clean.normalize_columns(raw), _t(spark, data_dir, "label_map"), raw.schema["ean"].dataType)
+    labelled = lines.where(F.col("manual_label").isin("yes", "no")).select("manual_label", text.normalize_text(F.col("product_line")).alias("product_norm"))
+    mapping = store(match.map_products(clean.normalize_columns(raw), menu, with_rule=True))
+    return match.threshold_outcomes(labelled.where("product_norm <> ''"), mapping)
+
+
+def product_register(spark, data_dir):
+    """All barcodes and name spellings of each product under one name."""
+    keys = []
+    for table, name in (("receipt_lines", "nazwa_produktu"), ("invoice_lines", "nazwa_produktu"), ("label_map", "product")):
+        df = _t(spark, data_dir, table)
+        keys.append(df.select(numbers.ean_text(F.col("ean"), df.schema["ean"].dataType).alias("ean_key"), text.name_key(F.col(name)).alias("name_key")))
+    return register.product_register(keys[0].unionByName(keys[1]).unionByName(keys[2]))
+
+
+def unify_sales_history(spark, data_dir):
+    """The receipt lines of CSV exports, the older line export and spreadsheet workbooks in one typed table."""
+    return jobs.unify_sales_job(_t(spark, data_dir, "receipt_lines"), _t(spark, data_dir, "invoice_lines"), _t(spark, data_dir, "workbook_files"),
+                                _t(spark, data_dir, "slot_schedules"), fresh_dir(spark, "sales-history"))
+
+
 def read_workbooks(spark, data_dir):
     """Receipt lines and manual labels of all spreadsheet workbooks; columns of the other kind are null."""
     books = _t(spark, data_dir, "workbook_files")
