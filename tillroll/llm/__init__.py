@@ -1,8 +1 @@
 """Preparation of text corpora for training language models: filters, deduplication, mixing, sharding."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions of this package reach the workers by value, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
