@@ -57,7 +57,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, compression ratio and verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    judged = docs.select("doc_id", compression.compression_stats(docs).alias("stats"))
+    bands = compression.learn_bands(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    judged = docs.select("doc_id", compression.compression_stats(docs, bands=bands).alias("stats"))
     failed = compression.fails_base(F.col("stats"))
     stats = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *[F.col(f"stats.{c}").alias(c) for c in stats], failed.alias("base_failed"),
