@@ -124,18 +124,6 @@ def schedule_time_zone(schedules: DataFrame, schedule: str = "main",
     return schedules.where(F.col("schedule") == schedule).agg(F.min("time_zone")).first()[0] or default
 
 
-def slot_of_minute(minute: Column, ranges: Sequence[SlotRange]) -> Column:
-    """Struct(slot_id, label) of the first range with start <= minute < end, else null."""
-    out = None
-    for slot_id, label, start, end in ranges:
-        cond = (minute >= times.clock_minutes(start)) & (minute < times.clock_minutes(end))
-        val = F.struct(F.lit(slot_id).cast("int").alias("slot_id"), F.lit(label).alias("label"))
-        out = F.when(cond, val) if out is None else out.when(cond, val)
-    if out is None:
-        return F.lit(None).cast("struct<slot_id:int,label:string>")
-    return out
-
-
 def minute_slots(spark, ranges: Sequence[SlotRange]) -> DataFrame:
     """Minute-of-day dimension (1440 rows): each minute's slot id and label, or null.
 
