@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import types as T
 from tillroll import schemas
 from tillroll.functions import numbers, times
 from tillroll.operators import clean
+from tillroll.plans import pipelines
+from tillroll.sources.tables import read_table
 
 
 def _col(spark, values, dtype=T.StringType()):
@@ -71,3 +74,15 @@ def test_line_value_and_net_fallback(spark):
     typed = clean.cast_numbers(df)
     got = [r.line_value_gross for r in clean.with_line_value(typed).collect()]
     assert got == [Decimal("7.0000000"), None, None]
+
+
+def test_line_cleaning_stays_compilable(spark, small_dir, capsys):
+    """The JVM runs methods of more than 8000 bytes of code without compiling them, which makes every line slow."""
+    lines = pipelines.typed_lines(read_table(spark, small_dir, "receipt_lines"), read_table(spark, small_dir, "slot_schedules"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines.select("*").explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
