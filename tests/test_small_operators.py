@@ -93,3 +93,11 @@ def test_match_summary_and_basket_types(spark):
                                   "receipt_id int, fc_type string, line_value_gross double, is_fc boolean")
     mix = baskets.fc_basket_type_mix(lines).collect()
     assert sum(float(r[1]) for r in mix) == 10.0 and {round(float(r[2]), 3) for r in mix} == {0.6, 0.2}
+
+
+def test_lines_are_read_once_to_find_fc_baskets(spark, capsys):
+    lines = spark.createDataFrame([(1, True), (1, False), (2, False), (None, True), (3, None)], "basket_id long, is_food_corner_auto boolean")
+    found = joins.lines_in_fc_baskets(lines)
+    found.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+    assert sorted(map(tuple, found.collect())) == [(1, False), (1, True)]

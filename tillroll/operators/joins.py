@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,9 +121,9 @@ def with_manual_label(lines: DataFrame, label_map: DataFrame, ean_type: T.DataTy
 
 
 def lines_in_fc_baskets(lines: DataFrame, flag: str = "is_food_corner_auto", basket: str = "basket_id") -> DataFrame:
-    """Every line of each basket holding at least one flag-true line (a semi-join, no id list)."""
-    fc_ids = lines.where(F.col(flag) & F.col(basket).isNotNull()).select(basket).distinct()
-    return lines.where(F.col(basket).isNotNull()).join(fc_ids, basket, "left_semi")
+    """Every line of each basket holding at least one flag-true line. The lines are read once."""
+    held = F.bool_or(flag).over(Window.partitionBy(basket))
+    return lines.where(F.col(basket).isNotNull()).withColumn("_held", held).where("_held").drop("_held")
 
 
 def basket_products(lines: DataFrame, col: str = "product_line", flag: str = "is_food_corner_auto",
