@@ -62,7 +62,8 @@ def top_companions(lines: DataFrame, k: int = presets.TOP_COMPANION_PRODUCTS) ->
 
     The by-line table drops packaging after taking the top k, so it may hold fewer rows.
     """
-    others = lines_in_fc_baskets(lines).where(~F.col("is_food_corner_auto"))
+    others = store(lines_in_fc_baskets(lines).where(~F.col("is_food_corner_auto"))
+                   .groupBy("product_line", "product_name").agg(F.sum("qty").alias("qty")), "companions")
 
     def ranked(col: str, variant: str) -> DataFrame:
         w = Window.orderBy(F.desc("qty"), F.asc("product"))
