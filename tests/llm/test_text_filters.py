@@ -158,3 +158,11 @@ def test_quality_keeps_four_thousand_neighbours(spark):
     docs = spark.range(4100).select(F.col("id").alias("doc_id"), F.concat(F.lit("text number "), "id").alias("text"))
     model = quality.learn_quality(docs, docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")))
     assert model.points.shape[0] == 4000 and model.axes.shape[0] == 4096
+
+
+def test_limits_are_learned_from_every_good_text(spark):
+    short = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"))
+    long = spark.range(40_000, 40_030).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.sha2((F.col("id") + i).cast("string"), 256) for i in range(5)]).alias("text"))
+    docs = short.union(long)
+    bands = compression.learn_bands(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert next(high for start, _, high in reversed(bands) if start <= 324) < 2.5      # 30 texts are just enough for a limit of their own

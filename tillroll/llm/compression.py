@@ -22,7 +22,6 @@ BAD_CHUNKS = 0.25    #: share of chunks outside their band from which a text is
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
-SAMPLE = 20_000      #: good texts that limits are learned from, at most
 GOOD_SHARE = 0.999   #: share of good texts of one length that a learned limit lets pass before its margin
 MARGIN = 0.03        #: added to that ratio
 ENOUGH = 30          #: good texts that a length needs for a limit of its own
@@ -91,18 +90,18 @@ def fails_base(stats: Column) -> Column:
     return (stats["n_words"] < 10) | (100 * stats["n_repeat_words"] > 20 * stats["n_words"])
 
 
-def learn_bands(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality",
-                sample: int = SAMPLE) -> Bands:
+def learn_bands(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality") -> Bands:
     """Bands whose upper limits lie just above the ratios of texts labelled good (1), for each half doubling of the length.
 
     Texts of symbols or separators compress better than prose of their length, by less than the wide ``BANDS`` leave room for.
-    At most ``sample`` good texts are read, drawn by a hash of their key. Lengths with fewer than ``ENOUGH`` keep the wide limit.
+    All good texts are read, and limits are exact quantiles: rounded ratios have few distinct values. Lengths with fewer texts than
+    ``ENOUGH`` keep the wide limit.
     """
-    good = labels.where(F.col(label) == 1).select(key).distinct().orderBy(F.xxhash64(key), key).limit(sample)
-    known = docs.select(key, text).where(F.octet_length(text) > 0).join(F.broadcast(good), key)
+    good = labels.where(F.col(label) == 1).select(key).distinct()
+    known = docs.select(key, text).where(F.octet_length(text) > 0).join(good, key)
     rated = known.select(F.floor(2 * F.log2(F.octet_length(text))).cast("int").alias("length"), compression_stats(known, text)["ratio"].alias("ratio"))
     limits = {r.length: r.limit + MARGIN for r in rated.groupBy("length").agg(
-        F.count("*").alias("n"), F.percentile_approx("ratio", GOOD_SHARE, 10_000).alias("limit")).where(F.col("n") >= ENOUGH).collect()}
+        F.count("*").alias("n"), F.percentile("ratio", GOOD_SHARE).alias("limit")).where(F.col("n") >= ENOUGH).collect()}
     starts = {start for start, _, _ in BANDS} | {math.ceil(2 ** (half / 2)) for n in limits for half in (n, n + 1)}
     wide = {start: next((low, high) for at, low, high in reversed(BANDS) if start >= at) for start in sorted(starts)}
     return tuple((start, low, min(high, limits.get(math.floor(2 * math.log2(start)) if start else -1, high))) for start, (low, high) in wide.items())
