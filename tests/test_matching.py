@@ -41,6 +41,21 @@ def test_mapping_joins_rules_scores_and_lines(spark, menu, blocks):
     assert [r.is_food_corner_auto for r in attached][:4] == [True, True, False, False] and len(attached) == 6
 
 
+def test_lines_are_read_once_and_known_products_not_normalised_again(spark, menu, tmp_path, capsys):
+    path = str(tmp_path / "lines")
+    spark.createDataFrame([(1, "HOT DOG"), (2, "hot-dog"), (3, "Hot  dog"), (4, None), (5, "?")], "receipt_id int, product_line string").write.parquet(path)
+    lines = spark.read.parquet(path)
+    mapping = match.map_products(lines.where("receipt_id <> 3"), menu)
+    assert not [f for f in mapping.inputFiles() if path in f]
+    attached = joins.attach_mapping(lines, mapping, "product_line", null_empty_keys=True)
+    assert {r.receipt_id: (r.product_norm, r.is_food_corner_auto) for r in attached.collect()} == {
+        1: ("hot dog", True), 2: ("hot-dog", True), 3: ("hot dog", True), 4: (None, None), 5: (None, None)}   # 3 isn't in the mapping as written
+    capsys.readouterr()
+    attached.where("is_food_corner_auto").explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "receipt_id" in line]
+    assert scans and not any("regexp_replace" in line for line in scans)
+
+
 def test_hybrid_scores_and_catalogue_lines(spark, menu, blocks):
     lines = spark.createDataFrame([("1", "Hot dog"), ("1", "Hot dog"), ("2", "Hot dog"), ("3", "Barszcz"), ("4", "Mydło"), ("5", "z"), (None, "Barszcz"), ("6", None)],
                                   "ean string, product string")
