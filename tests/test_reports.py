@@ -139,3 +139,11 @@ def test_distributions(spark):
     assert rows(stats.box_stats(values, "v"), "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers") == {
         (5, 2.0, 3.0, 4.0, 1.0, 4.0, 1)}
     assert rows(stats.histogram(values.where("v < 4"), "v", 2)) == {(1, 1.0, 2.0, 1), (2, 2.0, 3.0, 2)}
+
+
+def test_weekday_counts_read_the_lines_once(spark, lines, tmp_path):
+    path = str(tmp_path / "lines")
+    lines.write.parquet(path)
+    counts = baskets.fc_weekday_slot_counts(spark.read.parquet(path))
+    assert not [f for f in counts.inputFiles() if path in f]
+    assert sum(r.lines for r in counts.collect()) == lines.where("is_food_corner_auto and ts_local is not null and slot_label is not null").count()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll import presets
 from tillroll.functions import times
+from tillroll.session import store
 
 VALUE = "line_value_gross"
 FLAG = "is_food_corner_auto"
@@ -189,8 +190,8 @@ def fill_grid(df: DataFrame, row_key: str, col_key: str, value: str, labels: Col
 def fc_weekday_slot_counts(lines: DataFrame) -> DataFrame:
     """FC line counts by weekday and slot label, zero-filled over the weekdays and labels seen."""
     fc = lines.where(F.col(FLAG) & F.col("ts_local").isNotNull() & F.col("slot_label").isNotNull())
-    counts = (fc.groupBy(times.weekday_name(F.col("ts_local").cast("date")).alias("weekday"), "slot_label")
-              .agg(F.count(F.lit(1)).alias("lines")))
+    counts = store(fc.groupBy(times.weekday_name(F.col("ts_local").cast("date")).alias("weekday"), "slot_label")
+                   .agg(F.count(F.lit(1)).alias("lines")), "weekday-slots")      # small, and used twice
     return fill_grid(counts, "weekday", "slot_label", "lines", counts.agg(F.collect_set("slot_label")).scalar())
 
 
