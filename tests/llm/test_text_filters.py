@@ -166,3 +166,15 @@ def test_limits_are_learned_from_every_good_text(spark):
     docs = short.union(long)
     bands = compression.learn_bands(docs, docs.select("doc_id", F.lit(1).alias("quality")))
     assert next(high for start, _, high in reversed(bands) if start <= 324) < 2.5      # 30 texts are just enough for a limit of their own
+
+
+def test_texts_are_compressed_before_labels_are_joined(spark, capsys):
+    docs = table(spark, ["", None, "abc " * 100, "abc " * 100, "é"])
+    good = spark.createDataFrame([(0,), (1,), (2,), (4,)], "doc_id long")
+    rated = compression.labelled_ratios(docs, good)
+    stats = docs.where("doc_id in (2, 4)").select(compression.compression_stats(docs)["ratio"].alias("ratio"))
+    assert sorted(r.ratio for r in rated.collect()) == sorted(r.ratio for r in stats.collect())
+    capsys.readouterr()
+    rated.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Join") < plan.index("ArrowEvalPython")      # the plan lists later steps first

@@ -55,6 +55,11 @@ def in_band(size: int, ratio: float, bands: Bands = BANDS) -> bool:
     return low <= ratio <= high
 
 
+def compression_ratio(data: bytes, packer: zstandard.ZstdCompressor) -> float:
+    """Ratio of plain to compressed size, as reported; 1 for no data."""
+    return round(len(data) / len(packer.compress(data)), 4) if data else 1.0
+
+
 def text_stats(text: str | None, packer: zstandard.ZstdCompressor, bands: Bands = BANDS) -> tuple:
     """Counts and compression verdict of one whole text, in the order of ``STATS``; an empty text is in its band."""
     text = text or ""
@@ -90,6 +95,22 @@ def fails_base(stats: Column) -> Column:
     return (stats["n_words"] < 10) | (100 * stats["n_repeat_words"] > 20 * stats["n_words"])
 
 
+def labelled_ratios(docs: DataFrame, good: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Length class and compression ratio of every text whose key is in ``good``; empty texts have none.
+
+    Texts are compressed before their labels are looked up, so no text is sent between tasks.
+    """
+    keep_batches_short(docs.sparkSession)
+
+    @F.pandas_udf("double")
+    def ratio(texts: pd.Series) -> pd.Series:
+        packer = zstandard.ZstdCompressor(level=3)
+        return pd.Series([compression_ratio(t.encode(), packer) for t in texts], dtype="float64")
+    size = F.octet_length(text)
+    rated = docs.where(size > 0).select(key, F.floor(2 * F.log2(size)).cast("int").alias("length"), ratio(text).alias("ratio"))
+    return rated.join(good, key).select("length", "ratio")
+
+
 def learn_bands(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality") -> Bands:
     """Bands whose upper limits lie just above the ratios of texts labelled good (1), for each half doubling of the length.
 
@@ -98,9 +119,7 @@ def learn_bands(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text
     ``ENOUGH`` keep the wide limit.
     """
     good = labels.where(F.col(label) == 1).select(key).distinct()
-    known = docs.select(key, text).where(F.octet_length(text) > 0).join(good, key)
-    rated = known.select(F.floor(2 * F.log2(F.octet_length(text))).cast("int").alias("length"), compression_stats(known, text)["ratio"].alias("ratio"))
-    limits = {r.length: r.limit + MARGIN for r in rated.groupBy("length").agg(
+    limits = {r.length: r.limit + MARGIN for r in labelled_ratios(docs, good, key, text).groupBy("length").agg(
         F.count("*").alias("n"), F.percentile("ratio", GOOD_SHARE).alias("limit")).where(F.col("n") >= ENOUGH).collect()}
     starts = {start for start, _, _ in BANDS} | {math.ceil(2 ** (half / 2)) for n in limits for half in (n, n + 1)}
     wide = {start: next((low, high) for at, low, high in reversed(BANDS) if start >= at) for start in sorted(starts)}
