@@ -90,3 +90,13 @@ def test_history_holds_the_lines_of_each_source(spark, odd_dir):
     assert set(rows) == {1, 2} and rows[1].ts_local is None and rows[2].ts_local == dt.datetime(2025, 3, 30, 3)
     assert (rows[1].ean_key, rows[1].name_key, rows[1].qty, rows[1].unit_price_gross) == ("59", "kawa", Decimal("0.001"), Decimal("1.0001"))
     assert rows[2].qty is None and rows[2].line_value_gross is None
+
+
+def test_cube_counts_receipts_of_one_subset_at_a_time(spark):
+    lines = spark.createDataFrame([("a", 1, 7, 1, 2), ("a", 2, 7, 1, 3), ("b", None, 7, 2, 5), (None, 1, None, 4, 1)],
+                                  "shop string, slot int, basket_id long, qty int, line_value_gross int")
+    out = sales_cube(lines, ["shop", "slot"])
+    assert "count(distinct" not in out._jdf.queryExecution().toString().lower()      # which would hold the receipts of all subsets at once
+    got = {(r.shop, r.slot, *r.totalled): (r.lines, r.receipts, int(r.units), int(r.value)) for r in out.collect()}
+    assert got[None, None, "shop", "slot"] == (4, 1, 8, 11) and got["a", None, "slot"] == (2, 1, 2, 5)
+    assert got[None, 1, "shop"] == (2, 1, 5, 3) and got[None, 1] == (1, 0, 4, 1) and len(got) == 11
