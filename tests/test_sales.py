@@ -7,8 +7,9 @@ import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 
-from tillroll.operators import match
+from tillroll.operators import audit, match
 from tillroll.operators.cube import sales_cube
 from tillroll.operators.prices import price_errors
 from tillroll.operators.register import product_register
@@ -100,3 +101,11 @@ def test_cube_counts_receipts_of_one_subset_at_a_time(spark):
     got = {(r.shop, r.slot, *r.totalled): (r.lines, r.receipts, int(r.units), int(r.value)) for r in out.collect()}
     assert got[None, None, "shop", "slot"] == (4, 1, 8, 11) and got["a", None, "slot"] == (2, 1, 2, 5)
     assert got[None, 1, "shop"] == (2, 1, 5, 3) and got[None, 1] == (1, 0, 4, 1) and len(got) == 11
+
+
+def test_repeated_lines_are_counted_without_joining_them(spark):
+    lines = spark.createDataFrame([(1, "a", None), (1, "a", None), (1, None, "a"), (None, None, None), (None, None, None), (2, "", "a")],
+                                  "receipt_id long, nazwa_produktu string, qty string").withColumn("cena_jednostkowa_brutto", F.lit("1"))
+    out = audit.duplicate_report(lines)
+    assert "join" not in out._jdf.queryExecution().toString().lower()
+    assert out.first().asDict() == {"rows": 6, "unique_receipt_ids": 2, "exact_duplicate_lines": 2, "dup_within_receipt": 2}
