@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.functions import numbers, times
-from tillroll.operators import clean
+from tillroll.operators import clean, joins
 from tillroll.plans import pipelines
 from tillroll.sources.tables import read_table
 
@@ -86,3 +86,28 @@ def test_line_cleaning_stays_compilable(spark, small_dir, capsys):
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_lines_without_times_are_not_parsed(spark):
+    """A query of products and receipts alone reads no date, time or slot."""
+    line = {"receipt_id": 1, "data_zakupu": "01.03.2025", "godzina_zakupu": "12:00:00", "linia_produktowa": "HOT DOG", "qty": "1"}
+    raw = spark.createDataFrame([tuple(line.get(c) for c in schemas.RAW_RECEIPT_LINES.names)], schemas.RAW_RECEIPT_LINES)
+    mapping = spark.createDataFrame([("HOT DOG", "hot dog", "hot dog", None, None, 0, True)], schemas.PRODUCT_MAPPING)
+    products = joins.basket_products(pipelines.clean_receipts(raw, None, mapping=mapping))
+    plan = products._jdf.queryExecution().optimizedPlan().toString()
+    assert "_minute" not in plan and "_tz_hour" not in plan
+    assert [tuple(r) for r in products.collect()] == [("fc", 1, "HOT DOG")]
+
+
+def test_usual_and_other_forms_give_the_same(spark):
+    rows = [("01.03.2025", "07:05:09", "12,50"), ("01.03.2025\n", "07:05:09\n", "12,50\n"), (" 2025-03-01", "070509", "1 2.5"),
+            ("31.02.2025", "24:00:00", "1,2,3"), (None, None, None)]
+    df = spark.createDataFrame(rows, "d string, t string, n string")
+    got = df.select(times.parse_day_first_date(F.col("d")), times.clean_time(F.col("t")), numbers.parse_decimal(F.col("n"), schemas.PRICE)).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2025, 3, 1), "07:05:09", Decimal("12.5000"))] * 3 + [(None, None, None)] * 2
+
+
+def test_packaging_words_are_plain_text(spark):
+    df = spark.createDataFrame([("TORBA A.B",), ("AXB",), (None,)], "p string")
+    assert [r[0] for r in df.select(clean.is_non_product(F.col("p"), ["a.b"])).collect()] == [True, False, False]
+    assert [r[0] for r in df.select(clean.is_non_product(F.col("p"), [])).collect()] == [False] * 3
