@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tillroll import schemas
 from tillroll.operators import audit, baskets, copurchase, joins, rankings, stats
+from tillroll.plans import jobs
 
 SATURDAY, SUNDAY = dt.datetime(2025, 3, 1, 8, 15), dt.datetime(2025, 3, 2, 23, 0)
 
@@ -147,3 +149,18 @@ def test_weekday_counts_read_the_lines_once(spark, lines, tmp_path):
     counts = baskets.fc_weekday_slot_counts(spark.read.parquet(path))
     assert not [f for f in counts.inputFiles() if path in f]
     assert sum(r.lines for r in counts.collect()) == lines.where("is_food_corner_auto and ts_local is not null and slot_label is not null").count()
+
+
+def test_clean_job_reports_days_from_the_written_table(spark, monkeypatch, tmp_path):
+    """Lines are cleaned once: daily totals read the table that the job has written."""
+    line = {"receipt_id": 1, "data_zakupu": "01.03.2025", "godzina_zakupu": "12:00:00", "linia_produktowa": "HOT DOG", "qty": "2",
+            "cena_jednostkowa_brutto": "3,50", "source_file": "a_2025_03.csv"}
+    raw = spark.createDataFrame([tuple(line.get(c) for c in schemas.RAW_RECEIPT_LINES.names)], schemas.RAW_RECEIPT_LINES)
+    menu = spark.createDataFrame([(1, "Hot dogs", "Hot dog", "food")], "menu_ord int, menu_category string, menu_item string, fc_type string")
+    schedules = spark.createDataFrame([("main", 1, 1, "day", "06:00", "22:00", "Europe/Warsaw")],
+                                      "schedule string, range_ord int, slot_id int, label string, start_time string, end_time string, time_zone string")
+    read, daily_totals = [], audit.daily_totals
+    monkeypatch.setattr(audit, "daily_totals", lambda lines: read.extend(lines.inputFiles()) or daily_totals(lines))
+    fact = jobs.clean_receipts_job(raw, menu, schedules, str(tmp_path), "2025-03-02")
+    assert read and all("/clean_lines_2025-03-02" in f for f in read)
+    assert [(str(r["date"]), float(r["line_value_gross"])) for r in fact.collect()] == [("2025-03-01", 7.0)]
